@@ -271,3 +271,60 @@ def reconciliation_totals(
         ]
     )
     return one.select(F.inline(rows)).withColumn("holds", F.col("left_total") == F.col("right_total"))
+
+
+QUALITY_REPORT_SCHEMA = (
+    "event_date date, profile string, generated_at timestamp, status string, "
+    "watch struct<raw:bigint,deduplicated:bigint,accepted:bigint,quarantined:bigint>, "
+    "search struct<raw:bigint,deduplicated:bigint,accepted:bigint,quarantined:bigint>, "
+    "gold struct<customer_profile:bigint,content_kpis:bigint,search_trends:bigint,monthly_search_trends:bigint>, "
+    "assertions map<string,boolean>"
+)
+_REPORT_COUNTS = ["raw", "deduplicated", "accepted", "quarantined"]
+
+
+def _log_struct(dataset: str) -> Column:
+    """That day's counts of one log (zeros when the log delivered nothing that day)."""
+    mine = F.col("dataset") == F.lit(dataset)
+    return F.struct(
+        *[F.coalesce(F.max(F.when(mine, F.col(c))), F.lit(0)).cast("bigint").alias(c) for c in _REPORT_COUNTS]
+    )
+
+
+def _log_check(dataset: str, holds: Column) -> Column:
+    """True unless one of the log's stage rows that day breaks the check."""
+    return F.coalesce(F.bool_and(F.when(F.col("dataset") == F.lit(dataset), holds)), F.lit(True))
+
+
+def quality_report(stages: DataFrame, gold_rows: dict[str, Column], profile: str) -> DataFrame:
+    """One report row per delivery day of ``stages``.
+
+    ``gold_rows`` maps each mart to a column holding its row count (a literal after a load,
+    a scalar subquery for a report over a folder of tables). The assertions are the gate's
+    checks evaluated on that day's stage counts together with the mart checks.
+    """
+    reconciles = F.col("raw") == F.col("deduplicated") + F.col("duplicates")
+    classified = F.col("deduplicated") == F.col("accepted") + F.col("quarantined")
+    per_day = stages.groupBy("event_date").agg(
+        _log_struct("watch").alias("watch"),
+        _log_struct("search").alias("search"),
+        _log_check("watch", reconciles).alias("watch_reconciles"),
+        _log_check("search", reconciles).alias("search_reconciles"),
+        _log_check("watch", classified).alias("watch_classification_reconciles"),
+        _log_check("search", classified).alias("search_classification_reconciles"),
+    )
+    mart_checks = {check: gold_rows[mart] > F.lit(0) for check, mart in MART_CHECKS.items()}
+    checks = {c: F.col(c) for c in GATE_CHECKS if c not in MART_CHECKS} | mart_checks
+    assertions = F.create_map(*[x for name in GATE_CHECKS for x in (F.lit(name), checks[name])])
+    all_pass = reduce(lambda a, b: a & b, [checks[name] for name in GATE_CHECKS])
+    gold = F.struct(*[gold_rows[m].cast("bigint").alias(m) for m in MART_CHECKS.values()])
+    return per_day.select(
+        "event_date",
+        F.lit(profile).alias("profile"),
+        F.current_timestamp().alias("generated_at"),
+        F.when(all_pass, F.lit("PASS")).otherwise(F.lit("FAIL")).alias("status"),
+        "watch",
+        "search",
+        gold.alias("gold"),
+        assertions.alias("assertions"),
+    )
