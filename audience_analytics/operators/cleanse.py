@@ -4,7 +4,7 @@
 enrichment columns and a ``rejection_reason`` (NULL when accepted). Accepted and
 quarantined rows are two filters of that one frame, so they are disjoint and together
 equal the deduplicated rows. Loads write the classified frame once, partitioned by
-delivery day and outcome; the query functions read either side.
+delivery day; the query functions read either side.
 """
 
 from __future__ import annotations
@@ -62,8 +62,12 @@ def classify_watch_dedup(
     *,
     tolerance: float = WATCH_TOLERANCE,
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Enrich and classify already-deduplicated watch events."""
+    """Enrich and classify already-deduplicated watch events.
+
+    ``carry`` names extra input columns to keep after the classified columns.
+    """
     reason = first_broken(watch_rules(tolerance))
     return (
         enrich_watch(dedup, masters, max_broadcast_rows)
@@ -74,7 +78,7 @@ def classify_watch_dedup(
                 F.col("rejection_reason").isNull(), completion_ratio("watched_minutes", "duration_minutes")
             ),
         )
-        .select(*WATCH_CLASSIFIED)
+        .select(*WATCH_CLASSIFIED, *carry)
     )
 
 
@@ -83,12 +87,13 @@ def classify_search_dedup(
     masters: Masters,
     *,
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Enrich and classify already-deduplicated searches."""
+    """Enrich and classify already-deduplicated searches (``carry`` as for watch events)."""
     return (
         enrich_search(dedup, masters, max_broadcast_rows)
         .withColumn("rejection_reason", first_broken(search_rules()))
-        .select(*SEARCH_CLASSIFIED)
+        .select(*SEARCH_CLASSIFIED, *carry)
     )
 
 

@@ -154,12 +154,13 @@ first_delivery_day AS (
 """
 
 
-def _q(select: str) -> str:
+def with_cleansed_ctes(select: str) -> str:
+    """A statement whose CTEs define the cleansed frames, marts and stage counts."""
     return "WITH " + _BASE.strip() + "\n" + select.strip()
 
 
 def _momentum(values_cte: str, key: str) -> str:
-    return _q(
+    return with_cleansed_ctes(
         f"""
 , vals AS ({values_cte}),
 bounds AS (SELECT min(month) AS lo, max(month) AS hi FROM vals),
@@ -179,7 +180,7 @@ FROM lagged
 
 
 def _segments(key: str) -> str:
-    return _q(
+    return with_cleansed_ctes(
         f"""
 SELECT {key}, count(*) AS customers, count(*) FILTER (WHERE view_events > 0) AS active_customers,
        sum(watch_minutes) AS watch_minutes
@@ -189,26 +190,26 @@ FROM customer_profile GROUP BY {key}
 
 
 def _stage_rows_for(day_condition: str) -> str:
-    return _q(f"SELECT * FROM stage_counts WHERE {day_condition}")
-
-
-WATCH_DEDUP = _q("SELECT * FROM watch_dedup")
-SEARCH_DEDUP = _q("SELECT * FROM search_dedup")
-WATCH_ACCEPTED = _q("SELECT * FROM watch_accepted")
-WATCH_QUARANTINE = _q("SELECT * FROM watch_quarantine")
-SEARCH_ACCEPTED = _q("SELECT * FROM search_accepted")
-SEARCH_QUARANTINE = _q("SELECT * FROM search_quarantine")
-CONTENT_KPIS = _q("SELECT * FROM content_kpis")
-SEARCH_TRENDS = _q("SELECT * FROM search_trends")
-MONTHLY_SEARCH_TRENDS = _q("SELECT * FROM monthly_search_trends")
-CUSTOMER_PROFILE = _q("SELECT * FROM customer_profile")
-CATEGORY_MINUTES = _q("SELECT * FROM category_minutes")
-FAVORITE_CATEGORY = _q("SELECT * FROM favorite_category")
-WATCH_SUMMARY = _q("SELECT * FROM watch_summary")
-SEARCH_SUMMARY = _q("SELECT * FROM search_summary")
-STAGE_COUNTS = _q("SELECT * FROM stage_counts")
-
-REQUIRED_FIELD_QUARANTINE = _q(
+    return with_cleansed_ctes(f"SELECT * FROM stage_counts WHERE {day_condition}")
+
+
+WATCH_DEDUP = with_cleansed_ctes("SELECT * FROM watch_dedup")
+SEARCH_DEDUP = with_cleansed_ctes("SELECT * FROM search_dedup")
+WATCH_ACCEPTED = with_cleansed_ctes("SELECT * FROM watch_accepted")
+WATCH_QUARANTINE = with_cleansed_ctes("SELECT * FROM watch_quarantine")
+SEARCH_ACCEPTED = with_cleansed_ctes("SELECT * FROM search_accepted")
+SEARCH_QUARANTINE = with_cleansed_ctes("SELECT * FROM search_quarantine")
+CONTENT_KPIS = with_cleansed_ctes("SELECT * FROM content_kpis")
+SEARCH_TRENDS = with_cleansed_ctes("SELECT * FROM search_trends")
+MONTHLY_SEARCH_TRENDS = with_cleansed_ctes("SELECT * FROM monthly_search_trends")
+CUSTOMER_PROFILE = with_cleansed_ctes("SELECT * FROM customer_profile")
+CATEGORY_MINUTES = with_cleansed_ctes("SELECT * FROM category_minutes")
+FAVORITE_CATEGORY = with_cleansed_ctes("SELECT * FROM favorite_category")
+WATCH_SUMMARY = with_cleansed_ctes("SELECT * FROM watch_summary")
+SEARCH_SUMMARY = with_cleansed_ctes("SELECT * FROM search_summary")
+STAGE_COUNTS = with_cleansed_ctes("SELECT * FROM stage_counts")
+
+REQUIRED_FIELD_QUARANTINE = with_cleansed_ctes(
     """
 SELECT 'watch' AS dataset, event_date, event_id AS id,
        list_filter([CASE WHEN event_id IS NULL THEN 'event_id' END,
@@ -229,7 +230,7 @@ FROM search_quarantine WHERE rejection_reason = 'missing_required_field'
 """
 )
 
-REDELIVERED_EVENT_IDS = _q(
+REDELIVERED_EVENT_IDS = with_cleansed_ctes(
     """
 SELECT 'watch' AS dataset, event_id AS id, count(DISTINCT event_date) AS days,
        min(event_date) AS first_day, max(event_date) AS last_day
@@ -240,7 +241,7 @@ FROM search_log WHERE search_id IS NOT NULL GROUP BY search_id HAVING count(DIST
 """
 )
 
-QUALITY_CHECKS = _q(
+QUALITY_CHECKS = with_cleansed_ctes(
     """
 SELECT 'watch_reconciles' AS "check", coalesce(bool_and(raw = deduplicated + duplicates), true) AS passed
 FROM stage_counts WHERE dataset = 'watch'
@@ -257,7 +258,7 @@ UNION ALL SELECT 'monthly_search_mart_nonempty', (SELECT count(*) > 0 FROM month
 """
 )
 
-QUARANTINE_TRIAGE = _q(
+QUARANTINE_TRIAGE = with_cleansed_ctes(
     """
 SELECT 'watch' AS dataset, event_date, rejection_reason, count(*) AS rows
 FROM watch_quarantine GROUP BY event_date, rejection_reason
@@ -266,7 +267,7 @@ SELECT 'search', event_date, rejection_reason, count(*) FROM search_quarantine G
 """
 )
 
-UNKNOWN_REFERENCE_KEYS = _q(
+UNKNOWN_REFERENCE_KEYS = with_cleansed_ctes(
     """
 SELECT 'watch' AS dataset, rejection_reason,
        CASE rejection_reason WHEN 'unknown_customer' THEN customer_id ELSE content_id END AS key,
@@ -282,7 +283,7 @@ GROUP BY 1, 2, 3
 """
 )
 
-LATE_ARRIVAL_PROFILE = _q(
+LATE_ARRIVAL_PROFILE = with_cleansed_ctes(
     """
 SELECT 'watch' AS dataset, event_date,
        (event_date - CAST(event_ts AT TIME ZONE 'UTC' AS DATE))::INTEGER AS lag_days,
@@ -298,11 +299,11 @@ FROM search_accepted GROUP BY 1, 2, 3
 """
 )
 
-QUERY_SPELLING_VARIANTS = _q(
+QUERY_SPELLING_VARIANTS = with_cleansed_ctes(
     "SELECT norm_query AS query, query AS raw_query, count(*) AS searches FROM search_norm GROUP BY norm_query, query"
 )
 
-MART_RECONCILIATION = _q(
+MART_RECONCILIATION = with_cleansed_ctes(
     """
 SELECT invariant, left_total::BIGINT AS left_total, right_total::BIGINT AS right_total,
        left_total = right_total AS holds
@@ -322,7 +323,7 @@ FROM (
 """
 )
 
-CONTENT_MEASURES = _q(
+CONTENT_MEASURES = with_cleansed_ctes(
     """
 SELECT category, sum(views)::BIGINT AS total_views, sum(unique_viewers)::BIGINT AS unique_viewers,
        sum(watch_minutes) / 60 AS watch_hours, avg(completion_rate) AS completion_rate
@@ -330,14 +331,14 @@ FROM content_kpis GROUP BY category
 """
 )
 
-CUSTOMER_MEASURES = _q(
+CUSTOMER_MEASURES = with_cleansed_ctes(
     """
 SELECT region, count(*) AS customers, count(*) FILTER (WHERE view_events > 0) AS active_customers
 FROM customer_profile GROUP BY region
 """
 )
 
-SEARCH_MEASURES = _q(
+SEARCH_MEASURES = with_cleansed_ctes(
     """
 SELECT event_date, sum(searches)::BIGINT AS searches, sum(clicks)::BIGINT AS search_clicks,
        CASE WHEN sum(searches) = 0 THEN NULL ELSE sum(clicks)::DOUBLE / sum(searches) END AS search_ctr
@@ -345,7 +346,7 @@ FROM search_trends GROUP BY event_date
 """
 )
 
-CATEGORY_WATCH_SHARE = _q(
+CATEGORY_WATCH_SHARE = with_cleansed_ctes(
     """
 SELECT category, sum(watch_minutes) AS watch_minutes,
        sum(watch_minutes) / (SELECT sum(watch_minutes) FROM content_kpis) AS share
@@ -353,7 +354,7 @@ FROM content_kpis GROUP BY category
 """
 )
 
-TOP_TITLES_BY_MINUTES = _q(
+TOP_TITLES_BY_MINUTES = with_cleansed_ctes(
     """
 SELECT row_number() OVER (ORDER BY watch_minutes DESC, content_id)::INTEGER AS rank,
        content_id, title, category, watch_minutes
@@ -364,11 +365,11 @@ ORDER BY watch_minutes DESC, content_id LIMIT 10
 """
 )
 
-DAILY_WATCH_HOURS = _q(
+DAILY_WATCH_HOURS = with_cleansed_ctes(
     "SELECT event_date, sum(watch_minutes) / 60 AS watch_hours, sum(views)::BIGINT AS views FROM content_kpis GROUP BY event_date"
 )
 
-TITLE_COMPLETION_SCATTER = _q(
+TITLE_COMPLETION_SCATTER = with_cleansed_ctes(
     """
 SELECT content_id, any_value(title) AS title, any_value(category) AS category,
        sum(views)::BIGINT AS views, avg(completion_rate) AS completion_rate
@@ -381,7 +382,7 @@ ENGAGEMENT_SEGMENTS = _segments("engagement_segment")
 FAVORITE_CATEGORY_SEGMENTS = _segments("favorite_category")
 REGION_SEGMENTS = _segments("region")
 
-TOP_QUERIES = _q(
+TOP_QUERIES = with_cleansed_ctes(
     """
 SELECT row_number() OVER (ORDER BY searches DESC, query)::INTEGER AS rank, query, searches, clicks
 FROM (SELECT query, sum(searches)::BIGINT AS searches, coalesce(sum(clicks), 0)::BIGINT AS clicks
@@ -390,7 +391,7 @@ ORDER BY searches DESC, query LIMIT 20
 """
 )
 
-ZERO_RESULT_QUERIES = _q(
+ZERO_RESULT_QUERIES = with_cleansed_ctes(
     """
 SELECT query, sum(searches)::BIGINT AS searches,
        sum(CASE WHEN result_category IS NULL THEN searches ELSE 0 END)::BIGINT AS no_result_searches,
@@ -435,6 +436,9 @@ UNION ALL SELECT 'catalogue', count(*) FROM catalogue
 
 # Load jobs return the stage counts of the days they loaded.
 FIRST_DAY_STAGE_COUNTS = _stage_rows_for("event_date = (SELECT day FROM first_delivery_day)")
+FIRST_THREE_DAYS_STAGE_COUNTS = _stage_rows_for(
+    "event_date BETWEEN (SELECT day FROM first_delivery_day) AND (SELECT day FROM first_delivery_day) + 2"
+)
 FIRST_WEEK_STAGE_COUNTS = _stage_rows_for(
     "event_date BETWEEN (SELECT day FROM first_delivery_day) AND (SELECT day FROM first_delivery_day) + 6"
 )
