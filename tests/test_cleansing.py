@@ -1,212 +1,212 @@
-"""Deduplication,\u00a0enrichment\u00a0and\u00a0validation\u00a0rules\u00a0on\u00a0hand-built\u00a0rows."""
-
-from\u00a0__future__\u00a0import\u00a0annotations
-
-import\u00a0datetime\u00a0as\u00a0dt
-import\u00a0math
-
-import\u00a0pytest
-
-from\u00a0audience_analytics.errors\u00a0import\u00a0MasterDataError
-from\u00a0audience_analytics.operators\u00a0import\u00a0cleanse
-from\u00a0audience_analytics.operators.dedup\u00a0import\u00a0search_dedup,\u00a0watch_dedup
-from\u00a0audience_analytics.sources.masters\u00a0import\u00a0check_masters,\u00a0master_data_violations
-from\u00a0builders\u00a0import\u00a0DAY,\u00a0catalogue,\u00a0masters,\u00a0search_log,\u00a0search_row,\u00a0subscribers,\u00a0watch_log,\u00a0watch_row
-
-
-def\u00a0classify_watch(spark,\u00a0rows):
-\u00a0\u00a0\u00a0\u00a0return\u00a0{r["event_id"]:\u00a0r\u00a0for\u00a0r\u00a0in\u00a0cleanse.classify_watch(watch_log(spark,\u00a0rows),\u00a0masters(spark)).collect()}
-
-
-def\u00a0classify_search(spark,\u00a0rows):
-\u00a0\u00a0\u00a0\u00a0return\u00a0{r["search_id"]:\u00a0r\u00a0for\u00a0r\u00a0in\u00a0cleanse.classify_search(search_log(spark,\u00a0rows),\u00a0masters(spark)).collect()}
-
-
-def\u00a0test_watch_rule_precedence_and_boundaries(spark):
-\u00a0\u00a0\u00a0\u00a0out\u00a0=\u00a0classify_watch(
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0spark,
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0[
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0watch_row("A",\u00a0customer_id="C_UNKNOWN",\u00a0content_id="M404",\u00a0watched_minutes=-5.0),
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0watch_row("B",\u00a0content_id="M404",\u00a0watched_minutes=-5.0),
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0watch_row("C",\u00a0watched_minutes=0.0),
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0watch_row("D",\u00a0watched_minutes=50.0),
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0watch_row("E",\u00a0watched_minutes=125.0),
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0watch_row("F",\u00a0watched_minutes=125.01),
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0watch_row("G",\u00a0watched_minutes=float("nan")),
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0watch_row("H",\u00a0watched_minutes=None),
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0watch_row("I",\u00a0session_id=None),
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0watch_row("J",\u00a0customer_id="c1"),
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0watch_row("K",\u00a0customer_id="C1\u00a0"),
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0watch_row("L",\u00a0customer_id=None),
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0watch_row("M",\u00a0content_id="M2",\u00a0watched_minutes=200.0),
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0],
-\u00a0\u00a0\u00a0\u00a0)
-\u00a0\u00a0\u00a0\u00a0reasons\u00a0=\u00a0{k:\u00a0r["rejection_reason"]\u00a0for\u00a0k,\u00a0r\u00a0in\u00a0out.items()}
-\u00a0\u00a0\u00a0\u00a0assert\u00a0reasons\u00a0==\u00a0{
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0"A":\u00a0"unknown_customer",
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0"B":\u00a0"unknown_content",
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0"C":\u00a0"non_positive_watch_duration",
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0"D":\u00a0None,
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0"E":\u00a0None,
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0"F":\u00a0"watch_duration_exceeds_tolerance",
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0"G":\u00a0"watch_duration_exceeds_tolerance",
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0"H":\u00a0"missing_required_field",
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0"I":\u00a0"missing_required_field",
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0"J":\u00a0"unknown_customer",
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0"K":\u00a0"unknown_customer",
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0"L":\u00a0"unknown_customer",
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0"M":\u00a0"watch_duration_exceeds_tolerance",
-\u00a0\u00a0\u00a0\u00a0}
-\u00a0\u00a0\u00a0\u00a0assert\u00a0out["D"]["completion_ratio"]\u00a0==\u00a0pytest.approx(0.5)
-\u00a0\u00a0\u00a0\u00a0assert\u00a0out["E"]["completion_ratio"]\u00a0==\u00a01.0
-\u00a0\u00a0\u00a0\u00a0assert\u00a0out["F"]["completion_ratio"]\u00a0is\u00a0None
-\u00a0\u00a0\u00a0\u00a0assert\u00a0out["D"]["plan_type"]\u00a0==\u00a0"Premium"\u00a0and\u00a0out["D"]["category"]\u00a0==\u00a0"Drama"
-
-
-def\u00a0test_known_master_row_with_null_attribute_is_not_unknown(spark):
-\u00a0\u00a0\u00a0\u00a0cat\u00a0=\u00a0[("M1",\u00a0"Harbor",\u00a0None,\u00a0None,\u00a02020)]
-\u00a0\u00a0\u00a0\u00a0m\u00a0=\u00a0check_masters(subscribers(spark),\u00a0catalogue(spark,\u00a0cat))
-\u00a0\u00a0\u00a0\u00a0rows\u00a0=\u00a0cleanse.classify_watch(watch_log(spark,\u00a0[watch_row("A",\u00a0watched_minutes=30.0)]),\u00a0m).collect()
-\u00a0\u00a0\u00a0\u00a0assert\u00a0rows[0]["rejection_reason"]\u00a0is\u00a0None
-\u00a0\u00a0\u00a0\u00a0#\u00a0No\u00a0duration:\u00a0the\u00a0ratio\u00a0is\u00a0capped\u00a0at\u00a01.0,\u00a0as\u00a0least()\u00a0skips\u00a0NULL.
-\u00a0\u00a0\u00a0\u00a0assert\u00a0rows[0]["completion_ratio"]\u00a0==\u00a01.0
-
-
-def\u00a0test_latest_version_wins_before_validation(spark):
-\u00a0\u00a0\u00a0\u00a0rows\u00a0=\u00a0[
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0watch_row("W1",\u00a0watched_minutes=50.0,\u00a0ingest_ts="2025-02-01\u00a010:00:30"),
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0watch_row("W1",\u00a0watched_minutes=-1.0,\u00a0ingest_ts="2025-02-01\u00a010:05:00"),
-\u00a0\u00a0\u00a0\u00a0]
-\u00a0\u00a0\u00a0\u00a0out\u00a0=\u00a0cleanse.classify_watch(watch_log(spark,\u00a0rows),\u00a0masters(spark)).collect()
-\u00a0\u00a0\u00a0\u00a0assert\u00a0len(out)\u00a0==\u00a01
-\u00a0\u00a0\u00a0\u00a0assert\u00a0out[0]["rejection_reason"]\u00a0==\u00a0"non_positive_watch_duration"
-
-
-def\u00a0test_ties_on_ingest_ts_break_on_remaining_columns(spark):
-\u00a0\u00a0\u00a0\u00a0rows\u00a0=\u00a0[
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0watch_row("W1",\u00a0customer_id="C2",\u00a0watched_minutes=10.0),
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0watch_row("W1",\u00a0customer_id="C1",\u00a0watched_minutes=20.0),
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0watch_row("W1",\u00a0customer_id=None,\u00a0watched_minutes=30.0),
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0watch_row("W1",\u00a0customer_id="C1",\u00a0watched_minutes=float("nan")),
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0watch_row("W1",\u00a0customer_id="C1",\u00a0watched_minutes=None),
-\u00a0\u00a0\u00a0\u00a0]
-\u00a0\u00a0\u00a0\u00a0for\u00a0partitions\u00a0in\u00a0(1,\u00a03,\u00a05):
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0out\u00a0=\u00a0watch_dedup(watch_log(spark,\u00a0rows).repartition(partitions)).collect()
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0assert\u00a0len(out)\u00a0==\u00a01
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0assert\u00a0(out[0]["customer_id"],\u00a0out[0]["watched_minutes"])\u00a0==\u00a0("C1",\u00a020.0)
-
-
-def\u00a0test_null_ingest_ts_is_the_earliest_version(spark):
-\u00a0\u00a0\u00a0\u00a0rows\u00a0=\u00a0[
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0watch_row("W1",\u00a0watched_minutes=10.0,\u00a0ingest_ts=None),
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0watch_row("W1",\u00a0watched_minutes=20.0,\u00a0ingest_ts="2025-01-01\u00a000:00:00"),
-\u00a0\u00a0\u00a0\u00a0]
-\u00a0\u00a0\u00a0\u00a0assert\u00a0[r["watched_minutes"]\u00a0for\u00a0r\u00a0in\u00a0watch_dedup(watch_log(spark,\u00a0rows)).collect()]\u00a0==\u00a0[20.0]
-
-
-def\u00a0test_null_ids_are_kept_each_and_days_are_separate(spark):
-\u00a0\u00a0\u00a0\u00a0rows\u00a0=\u00a0[
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0watch_row(None),
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0watch_row(None),
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0watch_row("W1",\u00a0event_date=DAY),
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0watch_row("W1",\u00a0event_date=DAY\u00a0+\u00a0dt.timedelta(days=1)),
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0watch_row("W1",\u00a0event_date=DAY),
-\u00a0\u00a0\u00a0\u00a0]
-\u00a0\u00a0\u00a0\u00a0out\u00a0=\u00a0watch_dedup(watch_log(spark,\u00a0rows)).collect()
-\u00a0\u00a0\u00a0\u00a0assert\u00a0sorted((r["event_id"]\u00a0or\u00a0"",\u00a0r["event_date"])\u00a0for\u00a0r\u00a0in\u00a0out)\u00a0==\u00a0[
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0("",\u00a0DAY),
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0("",\u00a0DAY),
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0("W1",\u00a0DAY),
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0("W1",\u00a0DAY\u00a0+\u00a0dt.timedelta(days=1)),
-\u00a0\u00a0\u00a0\u00a0]
-
-
-def\u00a0test_null_id_is_quarantined_as_missing_field(spark):
-\u00a0\u00a0\u00a0\u00a0out\u00a0=\u00a0cleanse.classify_watch(watch_log(spark,\u00a0[watch_row(None)]),\u00a0masters(spark)).collect()
-\u00a0\u00a0\u00a0\u00a0assert\u00a0out[0]["rejection_reason"]\u00a0==\u00a0"missing_required_field"
-
-
-def\u00a0test_search_rules(spark):
-\u00a0\u00a0\u00a0\u00a0out\u00a0=\u00a0classify_search(
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0spark,
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0[
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0search_row("A",\u00a0customer_id="C_UNKNOWN",\u00a0query=None),
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0search_row("B",\u00a0query=None),
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0search_row("C",\u00a0query=""),
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0search_row("D",\u00a0query="\u00a0\u00a0\u00a0"),
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0search_row("E",\u00a0query="\t"),
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0search_row("F",\u00a0query=" "),
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0search_row("G",\u00a0result_content_id="M404",\u00a0clicked=True),
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0search_row("H",\u00a0result_content_id="M404",\u00a0clicked=False),
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0search_row("I",\u00a0result_content_id=None,\u00a0clicked=True),
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0search_row("J",\u00a0result_content_id=None,\u00a0clicked=None),
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0search_row("K",\u00a0search_ts=None),
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0],
-\u00a0\u00a0\u00a0\u00a0)
-\u00a0\u00a0\u00a0\u00a0reasons\u00a0=\u00a0{k:\u00a0r["rejection_reason"]\u00a0for\u00a0k,\u00a0r\u00a0in\u00a0out.items()}
-\u00a0\u00a0\u00a0\u00a0assert\u00a0reasons\u00a0==\u00a0{
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0"A":\u00a0"unknown_customer",
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0"B":\u00a0"empty_query",
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0"C":\u00a0"empty_query",
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0"D":\u00a0"empty_query",
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0"E":\u00a0None,
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0"F":\u00a0None,
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0"G":\u00a0"clicked_result_not_found",
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0"H":\u00a0None,
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0"I":\u00a0"clicked_result_not_found",
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0"J":\u00a0None,
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0"K":\u00a0"missing_required_field",
-\u00a0\u00a0\u00a0\u00a0}
-\u00a0\u00a0\u00a0\u00a0assert\u00a0out["H"]["result_category"]\u00a0is\u00a0None
-\u00a0\u00a0\u00a0\u00a0assert\u00a0out["A"]["query"]\u00a0is\u00a0None
-
-
-def\u00a0test_search_dedup_orders_false_before_true(spark):
-\u00a0\u00a0\u00a0\u00a0rows\u00a0=\u00a0[search_row("Q1",\u00a0clicked=True),\u00a0search_row("Q1",\u00a0clicked=False)]
-\u00a0\u00a0\u00a0\u00a0assert\u00a0[r["clicked"]\u00a0for\u00a0r\u00a0in\u00a0search_dedup(search_log(spark,\u00a0rows)).collect()]\u00a0==\u00a0[False]
-
-
-def\u00a0test_masters_with_repeated_keys_fail(spark):
-\u00a0\u00a0\u00a0\u00a0subs\u00a0=\u00a0[
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0("C1",\u00a0"Ann",\u00a0"Premium",\u00a012,\u00a019.99,\u00a0"North",\u00a0dt.date(2024,\u00a01,\u00a01),\u00a0"active"),
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0("C1",\u00a0"Ann",\u00a0"Premium",\u00a012,\u00a019.99,\u00a0"North",\u00a0dt.date(2024,\u00a01,\u00a01),\u00a0"active"),
-\u00a0\u00a0\u00a0\u00a0]
-\u00a0\u00a0\u00a0\u00a0with\u00a0pytest.raises(MasterDataError):
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0check_masters(subscribers(spark,\u00a0subs),\u00a0catalogue(spark))
-
-
-def\u00a0test_missing_required_fields_fail_only_a_load(spark):
-\u00a0\u00a0\u00a0\u00a0subs\u00a0=\u00a0[("C1",\u00a0"Ann",\u00a0None,\u00a012,\u00a019.99,\u00a0"North",\u00a0dt.date(2024,\u00a01,\u00a01),\u00a0"active")]
-\u00a0\u00a0\u00a0\u00a0check_masters(subscribers(spark,\u00a0subs),\u00a0catalogue(spark))
-\u00a0\u00a0\u00a0\u00a0with\u00a0pytest.raises(MasterDataError):
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0check_masters(subscribers(spark,\u00a0subs),\u00a0catalogue(spark),\u00a0require_fields=True)
-
-
-def\u00a0test_master_data_violations(spark):
-\u00a0\u00a0\u00a0\u00a0subs\u00a0=\u00a0[
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0("C1",\u00a0"Ann",\u00a0"Premium",\u00a012,\u00a019.99,\u00a0"North",\u00a0dt.date(2024,\u00a01,\u00a01),\u00a0"active"),
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0("C1",\u00a0"Ann",\u00a0None,\u00a012,\u00a019.99,\u00a0"North",\u00a0dt.date(2024,\u00a01,\u00a01),\u00a0"active"),
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0(None,\u00a0"Cy",\u00a0"Mobile",\u00a01,\u00a05.99,\u00a0"South",\u00a0dt.date(2024,\u00a01,\u00a01),\u00a0"active"),
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0("c1",\u00a0"Di",\u00a0"Mobile",\u00a01,\u00a05.99,\u00a0"South",\u00a0dt.date(2024,\u00a01,\u00a01),\u00a0"active"),
-\u00a0\u00a0\u00a0\u00a0]
-\u00a0\u00a0\u00a0\u00a0cat\u00a0=\u00a0[("M1",\u00a0"Harbor",\u00a0"Drama",\u00a0None,\u00a02020),\u00a0("M2",\u00a0"Canyon",\u00a0"Action",\u00a090,\u00a0None)]
-\u00a0\u00a0\u00a0\u00a0found\u00a0=\u00a0{
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0(r["master"],\u00a0r["key"],\u00a0r["violation"]):\u00a0r["rows"]
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0for\u00a0r\u00a0in\u00a0master_data_violations(subscribers(spark,\u00a0subs),\u00a0catalogue(spark,\u00a0cat)).collect()
-\u00a0\u00a0\u00a0\u00a0}
-\u00a0\u00a0\u00a0\u00a0assert\u00a0found\u00a0==\u00a0{
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0("subscribers",\u00a0"C1",\u00a0"repeated_key"):\u00a02,
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0("subscribers",\u00a0"C1",\u00a0"missing_required_field"):\u00a01,
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0("subscribers",\u00a0None,\u00a0"missing_required_field"):\u00a01,
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0("catalogue",\u00a0"M1",\u00a0"missing_required_field"):\u00a01,
-\u00a0\u00a0\u00a0\u00a0}
-
-
-def\u00a0test_accepted_and_quarantined_partition_the_deduplicated_rows(spark,\u00a0sf001):
-\u00a0\u00a0\u00a0\u00a0from\u00a0audience_analytics.plans.tables\u00a0import\u00a0ServiceTables
-
-\u00a0\u00a0\u00a0\u00a0t\u00a0=\u00a0ServiceTables.read(spark,\u00a0sf001)
-\u00a0\u00a0\u00a0\u00a0dedup\u00a0=\u00a0t.watch_dedup.count()
-\u00a0\u00a0\u00a0\u00a0assert\u00a0t.watch_accepted.count()\u00a0+\u00a0t.watch_quarantine.count()\u00a0==\u00a0dedup
-\u00a0\u00a0\u00a0\u00a0ratios\u00a0=\u00a0[r["completion_ratio"]\u00a0for\u00a0r\u00a0in\u00a0t.watch_accepted.select("completion_ratio").collect()]
-\u00a0\u00a0\u00a0\u00a0assert\u00a0all(r\u00a0is\u00a0not\u00a0None\u00a0and\u00a00\u00a0<\u00a0r\u00a0<=\u00a01.0\u00a0and\u00a0not\u00a0math.isnan(r)\u00a0for\u00a0r\u00a0in\u00a0ratios)
+"""Deduplication, enrichment and validation rules on hand-built rows."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+
+import pytest
+
+from audience_analytics.errors import MasterDataError
+from audience_analytics.operators import cleanse
+from audience_analytics.operators.dedup import search_dedup, watch_dedup
+from audience_analytics.sources.masters import check_masters, master_data_violations
+from builders import DAY, catalogue, masters, search_log, search_row, subscribers, watch_log, watch_row
+
+
+def classify_watch(spark, rows):
+    return {r["event_id"]: r for r in cleanse.classify_watch(watch_log(spark, rows), masters(spark)).collect()}
+
+
+def classify_search(spark, rows):
+    return {r["search_id"]: r for r in cleanse.classify_search(search_log(spark, rows), masters(spark)).collect()}
+
+
+def test_watch_rule_precedence_and_boundaries(spark):
+    out = classify_watch(
+        spark,
+        [
+            watch_row("A", customer_id="C_UNKNOWN", content_id="M404", watched_minutes=-5.0),
+            watch_row("B", content_id="M404", watched_minutes=-5.0),
+            watch_row("C", watched_minutes=0.0),
+            watch_row("D", watched_minutes=50.0),
+            watch_row("E", watched_minutes=125.0),
+            watch_row("F", watched_minutes=125.01),
+            watch_row("G", watched_minutes=float("nan")),
+            watch_row("H", watched_minutes=None),
+            watch_row("I", session_id=None),
+            watch_row("J", customer_id="c1"),
+            watch_row("K", customer_id="C1 "),
+            watch_row("L", customer_id=None),
+            watch_row("M", content_id="M2", watched_minutes=200.0),
+        ],
+    )
+    reasons = {k: r["rejection_reason"] for k, r in out.items()}
+    assert reasons == {
+        "A": "unknown_customer",
+        "B": "unknown_content",
+        "C": "non_positive_watch_duration",
+        "D": None,
+        "E": None,
+        "F": "watch_duration_exceeds_tolerance",
+        "G": "watch_duration_exceeds_tolerance",
+        "H": "missing_required_field",
+        "I": "missing_required_field",
+        "J": "unknown_customer",
+        "K": "unknown_customer",
+        "L": "unknown_customer",
+        "M": "watch_duration_exceeds_tolerance",
+    }
+    assert out["D"]["completion_ratio"] == pytest.approx(0.5)
+    assert out["E"]["completion_ratio"] == 1.0
+    assert out["F"]["completion_ratio"] is None
+    assert out["D"]["plan_type"] == "Premium" and out["D"]["category"] == "Drama"
+
+
+def test_known_master_row_with_null_attribute_is_not_unknown(spark):
+    cat = [("M1", "Harbor", None, None, 2020)]
+    m = check_masters(subscribers(spark), catalogue(spark, cat))
+    rows = cleanse.classify_watch(watch_log(spark, [watch_row("A", watched_minutes=30.0)]), m).collect()
+    assert rows[0]["rejection_reason"] is None
+    # No duration: the ratio is capped at 1.0, as least() skips NULL.
+    assert rows[0]["completion_ratio"] == 1.0
+
+
+def test_latest_version_wins_before_validation(spark):
+    rows = [
+        watch_row("W1", watched_minutes=50.0, ingest_ts="2025-02-01 10:00:30"),
+        watch_row("W1", watched_minutes=-1.0, ingest_ts="2025-02-01 10:05:00"),
+    ]
+    out = cleanse.classify_watch(watch_log(spark, rows), masters(spark)).collect()
+    assert len(out) == 1
+    assert out[0]["rejection_reason"] == "non_positive_watch_duration"
+
+
+def test_ties_on_ingest_ts_break_on_remaining_columns(spark):
+    rows = [
+        watch_row("W1", customer_id="C2", watched_minutes=10.0),
+        watch_row("W1", customer_id="C1", watched_minutes=20.0),
+        watch_row("W1", customer_id=None, watched_minutes=30.0),
+        watch_row("W1", customer_id="C1", watched_minutes=float("nan")),
+        watch_row("W1", customer_id="C1", watched_minutes=None),
+    ]
+    for partitions in (1, 3, 5):
+        out = watch_dedup(watch_log(spark, rows).repartition(partitions)).collect()
+        assert len(out) == 1
+        assert (out[0]["customer_id"], out[0]["watched_minutes"]) == ("C1", 20.0)
+
+
+def test_null_ingest_ts_is_the_earliest_version(spark):
+    rows = [
+        watch_row("W1", watched_minutes=10.0, ingest_ts=None),
+        watch_row("W1", watched_minutes=20.0, ingest_ts="2025-01-01 00:00:00"),
+    ]
+    assert [r["watched_minutes"] for r in watch_dedup(watch_log(spark, rows)).collect()] == [20.0]
+
+
+def test_null_ids_are_kept_each_and_days_are_separate(spark):
+    rows = [
+        watch_row(None),
+        watch_row(None),
+        watch_row("W1", event_date=DAY),
+        watch_row("W1", event_date=DAY + dt.timedelta(days=1)),
+        watch_row("W1", event_date=DAY),
+    ]
+    out = watch_dedup(watch_log(spark, rows)).collect()
+    assert sorted((r["event_id"] or "", r["event_date"]) for r in out) == [
+        ("", DAY),
+        ("", DAY),
+        ("W1", DAY),
+        ("W1", DAY + dt.timedelta(days=1)),
+    ]
+
+
+def test_null_id_is_quarantined_as_missing_field(spark):
+    out = cleanse.classify_watch(watch_log(spark, [watch_row(None)]), masters(spark)).collect()
+    assert out[0]["rejection_reason"] == "missing_required_field"
+
+
+def test_search_rules(spark):
+    out = classify_search(
+        spark,
+        [
+            search_row("A", customer_id="C_UNKNOWN", query=None),
+            search_row("B", query=None),
+            search_row("C", query=""),
+            search_row("D", query="   "),
+            search_row("E", query="\t"),
+            search_row("F", query="\u00a0"),
+            search_row("G", result_content_id="M404", clicked=True),
+            search_row("H", result_content_id="M404", clicked=False),
+            search_row("I", result_content_id=None, clicked=True),
+            search_row("J", result_content_id=None, clicked=None),
+            search_row("K", search_ts=None),
+        ],
+    )
+    reasons = {k: r["rejection_reason"] for k, r in out.items()}
+    assert reasons == {
+        "A": "unknown_customer",
+        "B": "empty_query",
+        "C": "empty_query",
+        "D": "empty_query",
+        "E": None,
+        "F": None,
+        "G": "clicked_result_not_found",
+        "H": None,
+        "I": "clicked_result_not_found",
+        "J": None,
+        "K": "missing_required_field",
+    }
+    assert out["H"]["result_category"] is None
+    assert out["A"]["query"] is None
+
+
+def test_search_dedup_orders_false_before_true(spark):
+    rows = [search_row("Q1", clicked=True), search_row("Q1", clicked=False)]
+    assert [r["clicked"] for r in search_dedup(search_log(spark, rows)).collect()] == [False]
+
+
+def test_masters_with_repeated_keys_fail(spark):
+    subs = [
+        ("C1", "Ann", "Premium", 12, 19.99, "North", dt.date(2024, 1, 1), "active"),
+        ("C1", "Ann", "Premium", 12, 19.99, "North", dt.date(2024, 1, 1), "active"),
+    ]
+    with pytest.raises(MasterDataError):
+        check_masters(subscribers(spark, subs), catalogue(spark))
+
+
+def test_missing_required_fields_fail_only_a_load(spark):
+    subs = [("C1", "Ann", None, 12, 19.99, "North", dt.date(2024, 1, 1), "active")]
+    check_masters(subscribers(spark, subs), catalogue(spark))
+    with pytest.raises(MasterDataError):
+        check_masters(subscribers(spark, subs), catalogue(spark), require_fields=True)
+
+
+def test_master_data_violations(spark):
+    subs = [
+        ("C1", "Ann", "Premium", 12, 19.99, "North", dt.date(2024, 1, 1), "active"),
+        ("C1", "Ann", None, 12, 19.99, "North", dt.date(2024, 1, 1), "active"),
+        (None, "Cy", "Mobile", 1, 5.99, "South", dt.date(2024, 1, 1), "active"),
+        ("c1", "Di", "Mobile", 1, 5.99, "South", dt.date(2024, 1, 1), "active"),
+    ]
+    cat = [("M1", "Harbor", "Drama", None, 2020), ("M2", "Canyon", "Action", 90, None)]
+    found = {
+        (r["master"], r["key"], r["violation"]): r["rows"]
+        for r in master_data_violations(subscribers(spark, subs), catalogue(spark, cat)).collect()
+    }
+    assert found == {
+        ("subscribers", "C1", "repeated_key"): 2,
+        ("subscribers", "C1", "missing_required_field"): 1,
+        ("subscribers", None, "missing_required_field"): 1,
+        ("catalogue", "M1", "missing_required_field"): 1,
+    }
+
+
+def test_accepted_and_quarantined_partition_the_deduplicated_rows(spark, sf001):
+    from audience_analytics.plans.tables import ServiceTables
+
+    t = ServiceTables.read(spark, sf001)
+    dedup = t.watch_dedup.count()
+    assert t.watch_accepted.count() + t.watch_quarantine.count() == dedup
+    ratios = [r["completion_ratio"] for r in t.watch_accepted.select("completion_ratio").collect()]
+    assert all(r is not None and 0 < r <= 1.0 and not math.isnan(r) for r in ratios)
