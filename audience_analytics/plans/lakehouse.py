@@ -121,10 +121,11 @@ class Lakehouse:
     # -- reads ----------------------------------------------------------------------------
 
     def read_partitioned(self, path: str, schema: StructType | str) -> DataFrame:
-        """A day-partitioned table; an absent table reads as empty."""
+        """A day-partitioned table in ``schema``'s column order; an absent table reads as empty."""
+        empty = self.spark.createDataFrame([], schema)
         if not self.exists(path):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
+            return empty
+        return self.spark.read.schema(empty.schema).parquet(path).select(*empty.columns)
 
     def read_bronze(self, log: str) -> DataFrame:
         return self.read_partitioned(self.bronze(log), self.bronze_schema(log))
