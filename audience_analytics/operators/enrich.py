@@ -5,10 +5,12 @@ master row matches. Keys match exactly (case and spaces matter) and a NULL key n
 matches. A marker column on the master side tells "no match" apart from a matching master
 row whose attribute happens to be NULL.
 
-Join strategy: a master is broadcast only when its counted row count is at most
-``max_broadcast_rows``; beyond that the join is left to Spark (sort-merge, with adaptive
-skew handling), so a subscriber base that grows with the business never becomes a
-broadcast that outgrows executor memory. The catalogue is small and is normally
+Join strategy: a master is broadcast by hint only when its counted row count is at most
+``max_broadcast_rows``; otherwise the choice is Spark's, which broadcasts only under its
+size threshold (estimated from the files, and re-checked by adaptive execution on the
+actual shuffle output) and falls back to a sort-merge join with adaptive skew handling.
+A subscriber base that grows with the business therefore never becomes a broadcast that
+outgrows executor memory. The catalogue is small and is normally
 broadcast, which also keeps a hot title or the NULL result key of unclicked searches from
 skewing a shuffle.
 """
@@ -27,9 +29,16 @@ CUSTOMER_KNOWN = "__customer_known"
 CONTENT_KNOWN = "__content_known"
 
 
-def join_master(facts: DataFrame, master: DataFrame, key: str, master_rows: int, max_broadcast_rows: int) -> DataFrame:
-    """Left join ``facts`` to a keyed master projection on ``key``."""
-    side = F.broadcast(master) if master_rows <= max_broadcast_rows else master
+def join_master(
+    facts: DataFrame, master: DataFrame, key: str, master_rows: int | None, max_broadcast_rows: int
+) -> DataFrame:
+    """Left join ``facts`` to a keyed master projection on ``key``.
+
+    A counted master within the row bound is broadcast; otherwise Spark chooses, by its
+    size estimate and, at run time, by the actual size of the master's shuffle output.
+    """
+    counted_small = master_rows is not None and master_rows <= max_broadcast_rows
+    side = F.broadcast(master) if counted_small else master
     return facts.join(side, on=key, how="left")
 
 

@@ -1,10 +1,11 @@
 """The cleansed view of one folder of service tables.
 
-``ServiceTables`` reads the masters (checked, see ``load_masters``) and both logs of a
-folder, and exposes the deduplicated, classified, accepted and quarantined frames and the
-marts built on them. Nothing is computed until an action runs, except the master check;
+``ServiceTables`` reads the masters and both logs of a folder, and exposes the
+deduplicated, classified, accepted and quarantined frames and the marts built on them.
+Nothing is computed until an action runs;
 every frame is a plan over the Parquet scans, so Catalyst prunes columns and pushes
-filters for each query that uses it.
+filters for each query that uses it. The masters carry a guard (see
+``unique_key_guard``) that fails any query over them when a master repeats a key.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from audience_analytics.operators import cleanse, marts
 from audience_analytics.operators.dedup import search_dedup, watch_dedup
 from audience_analytics.operators.enrich import DEFAULT_MAX_BROADCAST_ROWS
-from audience_analytics.sources.masters import Masters, load_masters
+from audience_analytics.sources.masters import Masters, guarded_masters
 from audience_analytics.sources.tables import EventLogs, read_event_logs
 
 
@@ -34,7 +35,8 @@ class ServiceTables:
 
     @classmethod
     def read(cls, spark: SparkSession, root: str, **options) -> ServiceTables:
-        return cls(load_masters(spark, root), read_event_logs(spark, root), **options)
+        """Tables of ``root``; a repeated master key makes every query over them fail."""
+        return cls(guarded_masters(spark, root), read_event_logs(spark, root), **options)
 
     @property
     def subscribers(self) -> DataFrame:

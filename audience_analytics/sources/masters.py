@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from audience_analytics import schemas
@@ -21,12 +21,16 @@ from audience_analytics.sources.tables import read_catalogue, read_subscribers
 
 @dataclass(frozen=True)
 class Masters:
-    """Checked masters with their row counts (used to size broadcast joins)."""
+    """Checked masters, with their counted row counts when a check counted them.
+
+    Counted masters are broadcast under a row bound; without counts the join strategy is
+    left to Spark's size-based planning and adaptive execution.
+    """
 
     subscribers: DataFrame
     catalogue: DataFrame
-    subscriber_rows: int
-    catalogue_rows: int
+    subscriber_rows: int | None = None
+    catalogue_rows: int | None = None
 
 
 def _keyed(df: DataFrame, master: str, key: str, required: list[str]) -> DataFrame:
@@ -114,5 +118,31 @@ def check_masters(subscribers: DataFrame, catalogue: DataFrame, *, require_field
 
 
 def load_masters(spark: SparkSession, root: str, *, require_fields: bool = False) -> Masters:
-    """Read both masters afresh and check them (see ``check_masters``)."""
+    """Read both masters afresh and check them now (see ``check_masters``)."""
     return check_masters(read_subscribers(spark, root), read_catalogue(spark, root), require_fields=require_fields)
+
+
+def unique_key_guard(df: DataFrame, key: str, master: str) -> DataFrame:
+    """``df`` with a guard that makes any query reading it fail if a non-NULL key repeats.
+
+    The guard is part of the query's own plan: a count per key over a window partitioned
+    by the key, and a filter that raises on a count above one. When the master is joined by
+    a shuffle on the same key, the window's partitioning is the join's, so the check costs
+    no extra exchange; a broadcast master is checked while its build side is computed.
+    """
+    rows = "__key_rows"
+    repeated = F.col(key).isNotNull() & (F.col(rows) > F.lit(1))
+    message = F.concat(F.lit(f"{master} repeats key "), F.col(key))
+    return (
+        df.withColumn(rows, F.count(F.lit(1)).over(Window.partitionBy(key)))
+        .where(F.when(repeated, F.raise_error(message)).otherwise(F.lit(True)))
+        .drop(rows)
+    )
+
+
+def guarded_masters(spark: SparkSession, root: str) -> Masters:
+    """Both masters, each guarded against repeated keys, without running a job now."""
+    return Masters(
+        subscribers=unique_key_guard(read_subscribers(spark, root), schemas.SUBSCRIBER_KEY, "subscribers"),
+        catalogue=unique_key_guard(read_catalogue(spark, root), schemas.CATALOGUE_KEY, "catalogue"),
+    )
