@@ -31,7 +31,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -69,6 +69,13 @@ def new_run_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
 
+def write_counted(df: DataFrame, write) -> int:
+    """Run ``write`` on ``df`` and return the rows it wrote, counted by the same job."""
+    observation = Observation()
+    write(df.observe(observation, F.count(F.lit(1)).alias("rows")))
+    return int(observation.get["rows"])
+
+
 def _drop_partition_column(schema: StructType, column: str = "event_date") -> StructType:
     return StructType([f for f in schema.fields if f.name != column])
 
@@ -188,10 +195,10 @@ class Lakehouse:
     def staged_mart_path(self, mart: str, run_id: str) -> str:
         return self.path("gold", mart, f"run={run_id}")
 
-    def stage_mart(self, mart: str, df: DataFrame, run_id: str) -> str:
+    def stage_mart(self, mart: str, df: DataFrame, run_id: str) -> int:
+        """Write a built mart under its run folder; returns its rows, counted during the write."""
         path = self.staged_mart_path(mart, run_id)
-        df.write.mode("overwrite").parquet(path)
-        return path
+        return write_counted(df, lambda observed: observed.write.mode("overwrite").parquet(path))
 
     def publish(self, marts: dict[str, int], run_id: str) -> None:
         """Make the staged marts of ``run_id`` current, one publication row per mart."""

@@ -92,10 +92,10 @@ def stage_and_check_gold(
     run_id: str,
 ) -> tuple[dict[str, int], dict[str, bool]]:
     """Write the four marts under ``run_id`` and evaluate the gate's checks on them."""
-    staged = {}
-    for name, df in build_marts(masters, watch_accepted, search_accepted).items():
-        staged[name] = lake.spark.read.parquet(lake.stage_mart(name, df, run_id))
-    mart_rows = {r["mart"]: int(r["rows"]) for r in quality.mart_row_counts(staged).collect()}
+    mart_rows = {
+        name: lake.stage_mart(name, df, run_id)
+        for name, df in build_marts(masters, watch_accepted, search_accepted).items()
+    }
     counts = lake.spark.createDataFrame(list(mart_rows.items()), "mart string, rows bigint")
     checks = {r["check"]: bool(r["passed"]) for r in quality.quality_checks(stages, counts).collect()}
     return mart_rows, checks
@@ -187,7 +187,7 @@ def load_days(
     exports = {}
     if export:
         notify("export")
-        exports = export_published_marts(lake)
+        exports = export_published_marts(lake, {m: run_id for m in mart_rows})
     notify("done")
     return LoadResult(
         run_id=run_id,
