@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from audience_analytics.functions.columns import month_of
+from audience_analytics.functions.columns import month_of, round_half_up
 
 SEGMENT_COLUMNS = ["customers", "active_customers", "watch_minutes"]
 
@@ -196,3 +196,28 @@ def category_momentum(content_kpis: DataFrame) -> DataFrame:
     """Month-over-month change of watch minutes per category (month of the delivery day)."""
     values = monthly_values(content_kpis, month_of("event_date"), "category", F.sum("watch_minutes"))
     return momentum(values, "category")
+
+
+def device_engagement(watch_accepted: DataFrame) -> DataFrame:
+    """Per delivery day and device: views, distinct viewers, minutes and mean completion.
+
+    A NULL device is its own group. Rounding as in the content KPIs.
+    """
+    return watch_accepted.groupBy("event_date", "device").agg(
+        F.count(F.lit(1)).alias("views"),
+        F.count_distinct("customer_id").alias("viewers"),
+        round_half_up(F.sum("watched_minutes"), 2).alias("watch_minutes"),
+        round_half_up(F.avg("completion_ratio"), 4).alias("completion_rate"),
+    )
+
+
+def daily_new_viewers(watch_accepted: DataFrame) -> DataFrame:
+    """Per delivery day: customers whose first accepted view was delivered that day.
+
+    ``total_viewers`` is the running count of customers seen so far. The first day per
+    customer is a grouped minimum; the running total is a window over one row per day.
+    """
+    first_days = watch_accepted.groupBy("customer_id").agg(F.min("event_date").alias("event_date"))
+    per_day = first_days.groupBy("event_date").agg(F.count(F.lit(1)).alias("new_viewers"))
+    running = Window.orderBy("event_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_day.select("event_date", "new_viewers", F.sum("new_viewers").over(running).alias("total_viewers"))

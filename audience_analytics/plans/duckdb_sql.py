@@ -412,6 +412,24 @@ CATEGORY_MOMENTUM = _momentum(
     "category",
 )
 
+DEVICE_ENGAGEMENT = with_cleansed_ctes(
+    """
+SELECT event_date, device, count(*) AS views, count(DISTINCT customer_id) AS viewers,
+       round(sum(watched_minutes)::DECIMAL(38,10), 2)::DOUBLE AS watch_minutes,
+       round(avg(completion_ratio)::DECIMAL(38,10), 4)::DOUBLE AS completion_rate
+FROM watch_accepted GROUP BY event_date, device
+"""
+)
+
+DAILY_NEW_VIEWERS = with_cleansed_ctes(
+    """
+SELECT event_date, new_viewers, sum(new_viewers) OVER (ORDER BY event_date)::BIGINT AS total_viewers
+FROM (SELECT event_date, count(*) AS new_viewers
+      FROM (SELECT customer_id, min(event_date) AS event_date FROM watch_accepted GROUP BY customer_id)
+      GROUP BY event_date)
+"""
+)
+
 MASTER_DATA_VIOLATIONS = """
 WITH keyed AS (
     SELECT 'subscribers' AS master, customer_id AS key,
@@ -484,4 +502,6 @@ BY_QUERY = {
     "title_momentum": TITLE_MOMENTUM,
     "category_momentum": CATEGORY_MOMENTUM,
     "master_data_violations": MASTER_DATA_VIOLATIONS,
+    "device_engagement": DEVICE_ENGAGEMENT,
+    "daily_new_viewers": DAILY_NEW_VIEWERS,
 }

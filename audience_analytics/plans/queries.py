@@ -232,6 +232,14 @@ def category_momentum(spark: SparkSession, root: str) -> DataFrame:
     return reporting.category_momentum(_tables(spark, root).content_kpis)
 
 
+def device_engagement(spark: SparkSession, root: str) -> DataFrame:
+    return reporting.device_engagement(_tables(spark, root).watch_accepted)
+
+
+def daily_new_viewers(spark: SparkSession, root: str) -> DataFrame:
+    return reporting.daily_new_viewers(_tables(spark, root).watch_accepted)
+
+
 # -- approximate summaries --------------------------------------------------------------
 
 

@@ -113,3 +113,21 @@ def test_feed_scan_rows_per_file(spark, sf001):
         "SELECT file_name, count(*) FROM feed_lines WHERE file_name LIKE '%/watch_events/%' AND line_no > 1 GROUP BY 1",
     )
     assert sorted((r[0], r[1]) for r in scanned) == sorted(expected)
+
+
+def test_delivered_csv_files_read_like_the_line_scan(spark, tmp_path):
+    import pytest
+
+    from audience_analytics.sources.csv_files import read_delivered_csv
+
+    day = dt.date(2025, 2, 1)
+    folder = tmp_path / "raw" / "event_date=2025-02-01" / "watch_events"
+    folder.mkdir(parents=True)
+    lines = [WATCH_HEADER] + ODD_LINES
+    (folder / "batch-0.csv").write_bytes(("\n".join(lines) + "\n").encode("utf-8"))
+    from_files = read_delivered_csv(spark, str(tmp_path / "raw"), [day], "watch")
+    name = "raw/event_date=2025-02-01/watch_events/batch-0.csv"
+    from_lines = feed.watch_feed_scan(feed_lines(spark, {name: lines})).drop("file_name", "line_no")
+    assert sorted(map(repr, from_files.collect())) == sorted(map(repr, from_lines.collect()))
+    with pytest.raises(FileNotFoundError):
+        read_delivered_csv(spark, str(tmp_path / "raw"), [day, dt.date(2025, 2, 2)], "watch")
