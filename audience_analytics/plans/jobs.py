@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audience_analytics.errors import LoadInterrupted
+from audience_analytics.errors import LoadInterrupted, QualityGateError
 from audience_analytics.operators import quality
 from audience_analytics.operators.quality import STAGE_COLUMNS
 from audience_analytics.plans.export import export_published_marts
@@ -124,13 +124,26 @@ def daily_catchup_run(
 
 
 def _publish_folder(spark: SparkSession, root: str, job: str) -> tuple[Lakehouse, dict[str, int], dict[str, bool]]:
-    tables = ServiceTables(check_masters(read_subscribers(spark, root), read_catalogue(spark, root)), read_event_logs(spark, root))
+    """Stage the marts built from all accepted rows of ``root``, report, and publish if the gate passes.
+
+    The quality report of every delivery day is written first; a failed gate then raises
+    ``QualityGateError`` and publishes nothing.
+    """
+    tables = ServiceTables(
+        check_masters(read_subscribers(spark, root), read_catalogue(spark, root)), read_event_logs(spark, root)
+    )
     lake = Lakehouse(spark, new_lake_root(spark, job))
     stages = quality.stage_counts(tables.logs.watch, tables.watch_classified, tables.logs.search, tables.search_classified)
+    lake.replace_days(stages, lake.path("stages"), [], set())
+    stages = lake.read_stages()
     run_id = new_run_id()
     mart_rows, checks = stage_and_check_gold(lake, tables.masters, tables.watch_accepted, tables.search_accepted, stages, run_id)
-    if all(checks.values()):
-        lake.publish(mart_rows, run_id)
+    report = quality.quality_report(stages, {m: F.lit(mart_rows[m]) for m in MARTS}, "default")
+    lake.replace_days(report, lake.path("reports", "quality"), [], set())
+    if not all(checks.values()):
+        failed = sorted(name for name, ok in checks.items() if not ok)
+        raise QualityGateError(f"quality gate failed for run {run_id}: {', '.join(failed)}")
+    lake.publish(mart_rows, run_id)
     return lake, mart_rows, checks
 
 
