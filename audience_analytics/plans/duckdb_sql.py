@@ -430,6 +430,34 @@ FROM (SELECT event_date, count(*) AS new_viewers
 """
 )
 
+BRONZE_LANDING = """
+SELECT event_date, 'watch' AS dataset, count(*) AS rows FROM watch_log GROUP BY event_date
+UNION ALL
+SELECT event_date, 'search', count(*) FROM search_log GROUP BY event_date
+"""
+
+_MART_COLUMNS = {
+    "customer_profile": "customer_id,full_name,plan_type,contract_months,monthly_fee_usd,region,signup_date,status,"
+    "view_events,sessions,unique_titles,watch_minutes,avg_completion_rate,last_watch_at,searches,search_clicks,"
+    "last_search_at,favorite_category,engagement_segment",
+    "content_kpis": "event_date,content_id,title,category,views,unique_viewers,watch_minutes,completion_rate",
+    "search_trends": "event_date,query,result_category,searches,clicks,click_through_rate",
+    "monthly_search_trends": "month,query,searches,clicks",
+}
+
+GATED_GOLD_PUBLICATION = with_cleansed_ctes(
+    "\nUNION ALL\n".join(
+        f"SELECT '{mart}' AS mart, (SELECT count(*) FROM {mart}) AS rows, true AS published" for mart in _MART_COLUMNS
+    )
+)
+
+MART_CSV_EXPORT = with_cleansed_ctes(
+    "\nUNION ALL\n".join(
+        f"SELECT '{mart}' AS mart, (SELECT count(*) FROM {mart}) AS rows, '{header}' AS header"
+        for mart, header in _MART_COLUMNS.items()
+    )
+)
+
 MASTER_DATA_VIOLATIONS = """
 WITH keyed AS (
     SELECT 'subscribers' AS master, customer_id AS key,
@@ -502,6 +530,7 @@ BY_QUERY = {
     "title_momentum": TITLE_MOMENTUM,
     "category_momentum": CATEGORY_MOMENTUM,
     "master_data_violations": MASTER_DATA_VIOLATIONS,
+    "bronze_landing": BRONZE_LANDING,
     "device_engagement": DEVICE_ENGAGEMENT,
     "daily_new_viewers": DAILY_NEW_VIEWERS,
 }
