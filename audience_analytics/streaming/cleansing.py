@@ -3,22 +3,25 @@
 New log files land in a source folder in any order; each micro-batch is handled by
 ``foreachBatch``:
 
-1. The delivery days the batch touches are collected (a handful of dates).
-2. The stored classified rows of those days (accepted and quarantined together) are
-   combined with the batch's rows, and deduplication picks the latest version of each
-   (day, ID) again. A newer delivery therefore replaces the outcome of an older one, even
-   if that moves the event from accepted to quarantine.
-3. The combined rows are enriched and classified, staged under the batch's own folder, and
-   the touched days are replaced in the classified table (one partition per day).
-4. The maintained daily mart (content KPIs or search trends) is recomputed for the touched
-   days from the classified table and its day partitions are replaced.
-
-Stored rows carry the ID of the batch that wrote them. When a batch is replayed after a
-failure, its own earlier rows are left out of step 2, so replaying gives the same tables
-as running it once (rows without an ID included), and the stream's checkpoint lets a
-restarted query resume with the first batch not yet committed.
-
-State is bounded by what the touched days hold: a batch never rereads other days.
+1. The batch's own rows are deduplicated (latest version per delivery day and ID),
+   enriched and classified. Classification depends only on the row and the static
+   masters, so it can be done once, when a version arrives.
+2. The classified versions are appended to a change log partitioned by delivery day and
+   batch ID. Writing a batch replaces only its own partitions, so a batch replayed after a
+   failure overwrites what it wrote before instead of adding to it.
+3. The maintained daily mart (content KPIs or search trends) is recomputed for the
+   delivery days the batch touched, from the resolved rows of those days, and its day
+   partitions are replaced.
+
+"Latest version wins" is a maximum over all versions of an event, so resolving the change
+log with the same deduplication (per day and ID, latest ``ingest_ts``, ties broken on the
+other columns) gives exactly the rows a batch job over all deliveries gives: a newer
+delivery replaces the outcome of an older one, even if that moves the event between the
+accepted and quarantine outputs, and an older delivery arriving late loses. The accepted
+and quarantine outputs are that resolved view.
+
+Each batch writes in proportion to its own size; the mart refresh reads only the touched
+days. Superseded versions stay in the log until a batch load of closed days folds them.
 """
 
 from __future__ import annotations
@@ -70,16 +73,21 @@ class ContinuousCleansing:
     # -- tables ---------------------------------------------------------------------------
 
     @property
-    def classified_path(self) -> str:
-        return self.lake.path("classified", self.log)
+    def changes_path(self) -> str:
+        return self.lake.path("changes", self.log)
 
     @property
     def mart_path(self) -> str:
         return self.lake.path(self.setup["mart"])
 
-    def classified(self) -> DataFrame:
+    def changes(self) -> DataFrame:
+        """Every classified version appended so far, with the batch that appended it."""
         schema = self.lake.silver_schema(self.log).add(BATCH, "long")
-        return self.lake.read_partitioned(self.classified_path, schema)
+        return self.lake.read_partitioned(self.changes_path, schema)
+
+    def classified(self) -> DataFrame:
+        """The current outcome of every event: the latest version of each, as classified."""
+        return self.setup["dedup"](self.changes()).drop(BATCH)
 
     def accepted(self) -> DataFrame:
         table = self.classified()
@@ -106,29 +114,22 @@ class ContinuousCleansing:
         days = sorted({r["event_date"] for r in batch.select("event_date").distinct().collect()})
         if not days:
             return
-        raw_columns = self.setup["raw"]
-        incoming = batch.select(*raw_columns).withColumn(BATCH, F.lit(batch_id).cast("long"))
-        stored = (
-            self.classified()
-            .where(F.col("event_date").isin(days) & (F.col(BATCH) != F.lit(batch_id)))
-            .select(*raw_columns, BATCH)
+        versions = self.setup["dedup"](batch.select(*self.setup["raw"]))
+        classified = self.setup["classify"](versions, self.masters).withColumn(BATCH, F.lit(batch_id).cast("long"))
+        (
+            classified.write.partitionBy("event_date", BATCH)
+            .mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .parquet(self.changes_path)
         )
-        latest = self.setup["dedup"](stored.unionByName(incoming))
-        classified = self.setup["classify"](latest, self.masters, carry=(BATCH,))
 
-        staging = self.lake.path("_staging", self.log, f"batch={batch_id}")
-        classified.write.mode("overwrite").parquet(staging)
+        touched = self.classified().where(F.col("event_date").isin(days))
+        mart = self.setup["build_mart"](touched)
+        staging = self.lake.path("_staging", self.setup["mart"], f"batch={batch_id}")
+        mart.write.mode("overwrite").parquet(staging)
         staged = self.spark.read.parquet(staging)
         with_rows = {r["event_date"] for r in staged.select("event_date").distinct().collect()}
-        self.lake.replace_days(staged, self.classified_path, days, with_rows)
-
-        touched = self.classified().where(F.col("event_date").isin(days))
-        mart = self.setup["build_mart"](touched.drop(BATCH))
-        mart_staging = self.lake.path("_staging", self.setup["mart"], f"batch={batch_id}")
-        mart.write.mode("overwrite").parquet(mart_staging)
-        staged_mart = self.spark.read.parquet(mart_staging)
-        mart_days = {r["event_date"] for r in staged_mart.select("event_date").distinct().collect()}
-        self.lake.replace_days(staged_mart, self.mart_path, days, mart_days)
+        self.lake.replace_days(staged, self.mart_path, days, with_rows)
 
     # -- the stream -----------------------------------------------------------------------
 
