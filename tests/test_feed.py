@@ -131,3 +131,81 @@ def test_delivered_csv_files_read_like_the_line_scan(spark, tmp_path):
     assert sorted(map(repr, from_files.collect())) == sorted(map(repr, from_lines.collect()))
     with pytest.raises(FileNotFoundError):
         read_delivered_csv(spark, str(tmp_path / "raw"), [day, dt.date(2025, 2, 2)], "watch")
+
+
+def _python_value(cell, kind):
+    """Brute-force typing of one cell, following the documented rules."""
+    import re
+
+    if cell is None:
+        return None
+    if kind == "timestamp":
+        m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?(Z|\+00:00)", cell)
+        if not m:
+            return None
+        frac = int((m.group(7) or ".0")[1:].ljust(6, "0"))
+        return dt.datetime(*map(int, m.groups()[:6]), frac)
+    if kind == "double":
+        return float(cell) if re.fullmatch(r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?", cell) else None
+    if kind == "boolean":
+        return {"true": True, "false": False}.get(cell.lower())
+    return cell
+
+
+def test_feed_scans_match_a_python_parse_of_the_whole_table(spark, sf001):
+    from audience_analytics.plans import queries
+    from audience_analytics.sources.feed import DECLARED
+
+    kinds = {"timestamp": "timestamp", "double": "double", "boolean": "boolean", "string": "string"}
+    _, lines = duckdb_rows(sf001, "SELECT file_name, line_no, line FROM feed_lines WHERE line_no > 1")
+    for dataset, folder in (("watch", "/watch_events/"), ("search", "/search_events/")):
+        fields = DECLARED[dataset].fields
+        expected = []
+        for file_name, line_no, line in lines:
+            if folder not in file_name:
+                continue
+            cells = python_cells(line)
+            values = [
+                _python_value(cells[i] if i < len(cells) else None, kinds[f.dataType.simpleString()])
+                for i, f in enumerate(fields)
+            ]
+            day = dt.date.fromisoformat(file_name.split("event_date=")[1][:10])
+            expected.append((file_name, line_no, *values, day))
+        scan = queries.watch_feed_scan if dataset == "watch" else queries.search_feed_scan
+        got = [tuple(r) for r in scan(spark, sf001).collect()]
+        assert sorted(map(repr, got)) == sorted(map(repr, expected)), dataset
+
+
+def test_schema_check_matches_a_python_check_of_the_whole_table(spark, sf001):
+    from audience_analytics.plans import queries
+    from audience_analytics.sources.feed import DECLARED
+
+    _, lines = duckdb_rows(sf001, "SELECT file_name, line_no, line FROM feed_lines ORDER BY file_name, line_no")
+    files: dict = {}
+    for file_name, line_no, line in lines:
+        files.setdefault(file_name, []).append((line_no, line))
+    expected = []
+    for file_name, numbered in files.items():
+        dataset = "watch" if "/watch_events/" in file_name else "search"
+        declared = [f.name for f in DECLARED[dataset].fields]
+        typed = {f.name: f.dataType.simpleString() for f in DECLARED[dataset].fields if f.dataType.simpleString() != "string"}
+        header_line = dict(numbered)[1]
+        header = header_line.removeprefix("\ufeff").removesuffix("\r").split(",")
+        missing = [c for c in declared if c not in header]
+        moved = [c for i, c in enumerate(declared) if c in header and header.index(c) != i]
+        extra = [h for h in header if h not in declared]
+        bad = 0
+        for line_no, line in numbered:
+            if line_no == 1:
+                continue
+            cells = python_cells(line)
+            for name, kind in typed.items():
+                if name in header:
+                    pos = header.index(name)
+                    cell = cells[pos] if pos < len(cells) else None
+                    if cell is not None and _python_value(cell, kind) is None:
+                        bad += 1
+        passes = not missing and not moved and bad == 0
+        expected.append((file_name, dataset, missing, moved, extra, bad, passes))
+    got = [tuple(r) for r in queries.schema_contract_violations(spark, sf001).collect()]
+    assert sorted(map(repr, got)) == sorted(map(repr, expected))
