@@ -126,17 +126,18 @@ def zero_result_queries(search_trends: DataFrame) -> DataFrame:
     )
 
 
-def month_over_month(monthly: DataFrame, key: str, first_month: str, last_month: str) -> DataFrame:
+def month_over_month(monthly: DataFrame, key: str) -> DataFrame:
     """Month-over-month change per key over a calendar spine, absent months counted as 0.
 
     ``monthly`` holds (month, key, value) with at most one row per (month, key). The spine
-    runs over every calendar month from ``first_month`` to ``last_month`` (``yyyy-MM``).
-    Each key's months are gathered into a map (bounded by the spine's length), the spine is
-    generated per key, and the previous month's value is a lookup in the same map, so no
-    window and no join with a calendar table are needed.
+    runs over every calendar month from the earliest to the latest month present, found
+    by two scalar subqueries in the same plan (no rows, no spine). Each key's months are
+    gathered into a map, bounded by the spine's length; the spine is generated per key and
+    the previous month's value is a lookup in the same map, so no window and no join with
+    a calendar table are needed.
     """
-    start = F.to_date(F.lit(first_month + "-01"))
-    end = F.to_date(F.lit(last_month + "-01"))
+    start = F.to_date(F.concat(monthly.agg(F.min("month")).scalar(), F.lit("-01")))
+    end = F.to_date(F.concat(monthly.agg(F.max("month")).scalar(), F.lit("-01")))
     per_key = monthly.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("month", "value"))).alias("values"))
     spine = per_key.select(key, "values", F.explode(F.sequence(start, end, F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
     value = F.coalesce(F.element_at("values", month_of("month_start")), F.lit(0.0))
@@ -159,43 +160,26 @@ def month_over_month(monthly: DataFrame, key: str, first_month: str, last_month:
     )
 
 
-def month_range(monthly: DataFrame) -> tuple[str, str] | None:
-    """Earliest and latest ``month`` present, or ``None`` when there is none (one small job)."""
-    row = monthly.agg(F.min("month").alias("first"), F.max("month").alias("last")).first()
-    if row is None or row["first"] is None:
-        return None
-    return row["first"], row["last"]
-
-
 def monthly_values(df: DataFrame, month: Column, key: str, value: Column) -> DataFrame:
     return df.groupBy(month.alias("month"), F.col(key)).agg(value.alias("value"))
 
 
-def momentum(monthly: DataFrame, key: str) -> DataFrame:
-    """``month_over_month`` over the months present in ``monthly``; empty when it is empty."""
-    bounds = month_range(monthly)
-    if bounds is None:
-        schema = f"month string, {key} string, value double, previous double, change double, pct double"
-        return monthly.sparkSession.createDataFrame([], schema)
-    return month_over_month(monthly, key, *bounds)
-
-
 def monthly_query_shift(monthly_search_trends: DataFrame) -> DataFrame:
     """Month-over-month change of searches per normalised query."""
     values = monthly_values(monthly_search_trends, F.col("month"), "query", F.sum("searches").cast("double"))
-    return momentum(values, "query")
+    return month_over_month(values, "query")
 
 
 def title_momentum(content_kpis: DataFrame) -> DataFrame:
     """Month-over-month change of watch minutes per title (month of the delivery day)."""
     values = monthly_values(content_kpis, month_of("event_date"), "content_id", F.sum("watch_minutes"))
-    return momentum(values, "content_id")
+    return month_over_month(values, "content_id")
 
 
 def category_momentum(content_kpis: DataFrame) -> DataFrame:
     """Month-over-month change of watch minutes per category (month of the delivery day)."""
     values = monthly_values(content_kpis, month_of("event_date"), "category", F.sum("watch_minutes"))
-    return momentum(values, "category")
+    return month_over_month(values, "category")
 
 
 def device_engagement(watch_accepted: DataFrame) -> DataFrame:

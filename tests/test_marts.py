@@ -149,3 +149,14 @@ def test_top_k_ranks_ties_by_key(spark):
 
 def test_subscribers_fixture_is_checked(spark):
     assert subscribers(spark).count() == 3
+
+
+def test_momentum_of_nothing_is_empty(spark):
+    kpis = spark.createDataFrame(
+        [],
+        "event_date date, content_id string, title string, category string, views bigint, "
+        "unique_viewers bigint, watch_minutes double, completion_rate double",
+    )
+    out = reporting.category_momentum(kpis)
+    assert out.columns == ["month", "category", "value", "previous", "change", "pct"]
+    assert out.count() == 0
