@@ -134,9 +134,9 @@ def _publish_folder(spark: SparkSession, root: str, job: str) -> tuple[Lakehouse
     )
     lake = Lakehouse(spark, new_lake_root(spark, job))
     stages = quality.stage_counts(tables.logs.watch, tables.watch_classified, tables.logs.search, tables.search_classified)
-    lake.replace_days(stages, lake.path("stages"), [], set())
-    stages = lake.read_stages()
     run_id = new_run_id()
+    lake.replace_days(stages.withColumn("run_id", F.lit(run_id)), lake.path("stages"), [], set())
+    stages = lake.read_stages()
     mart_rows, checks = stage_and_check_gold(lake, tables.masters, tables.watch_accepted, tables.search_accepted, stages, run_id)
     report = quality.quality_report(stages, {m: F.lit(mart_rows[m]) for m in MARTS}, "default")
     lake.replace_days(report, lake.path("reports", "quality"), [], set())

@@ -40,9 +40,10 @@ from audience_analytics.operators.cleanse import SEARCH_CLASSIFIED, WATCH_CLASSI
 
 MARTS = ["customer_profile", "content_kpis", "search_trends", "monthly_search_trends"]
 
+# Stage counts as stored: the counts of each loaded day and the run that last wrote its silver.
 STAGES_SCHEMA = (
     "event_date date, dataset string, raw bigint, deduplicated bigint, duplicates bigint, "
-    "accepted bigint, quarantined bigint"
+    "accepted bigint, quarantined bigint, run_id string"
 )
 PUBLICATIONS_SCHEMA = "mart string, run_id string, path string, rows bigint, published_at timestamp"
 LOADS_SCHEMA = "event_date date, run_id string, loaded_at timestamp"
@@ -66,7 +67,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_run_id() -> str:
-    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    """A run ID that sorts by start time (microseconds, UTC), with a random suffix."""
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
 def write_counted(df: DataFrame, write) -> int:

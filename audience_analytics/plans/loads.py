@@ -13,7 +13,9 @@ Order of work, so that a failure leaves the lakehouse consistent:
 3. land the raw rows of the requested days (bronze);
 4. deduplicate and classify from the landed rows and replace those days in silver;
 5. record the days' stage counts;
-6. build the four marts from all accepted history and stage them under this run;
+6. build the four marts from all accepted history and stage them under this run (the
+   day-grained marts recompute only the days whose silver changed since the published
+   gold and reuse the published rows of every other day);
 7. evaluate the gate and write the days' quality reports (also when the gate fails);
 8. publish the staged marts only if every check passed, record the loaded days, export.
 
@@ -74,13 +76,59 @@ def delivered_days(logs: EventLogs, days: list[dt.date]) -> dict[str, set[dt.dat
     return found
 
 
-def build_marts(masters: Masters, watch_accepted: DataFrame, search_accepted: DataFrame) -> dict[str, DataFrame]:
-    return {
+# Marts grouped by delivery day: a day's rows depend on that day's accepted rows only.
+DAY_MARTS = ("content_kpis", "search_trends")
+
+
+@dataclass(frozen=True)
+class DayRefresh:
+    """Published day-grained marts to reuse, and the days whose rows must be recomputed."""
+
+    published: dict[str, DataFrame]
+    days: list[dt.date]
+
+
+def build_marts(
+    masters: Masters,
+    watch_accepted: DataFrame,
+    search_accepted: DataFrame,
+    refresh: DayRefresh | None = None,
+) -> dict[str, DataFrame]:
+    """The four marts; with ``refresh``, day-grained marts recompute only ``refresh.days``."""
+    built = {
         "customer_profile": marts.customer_profile(masters.subscribers, watch_accepted, search_accepted),
-        "content_kpis": marts.content_kpis(watch_accepted),
-        "search_trends": marts.search_trends(search_accepted),
+        "content_kpis": marts.content_kpis,
+        "search_trends": marts.search_trends,
         "monthly_search_trends": marts.monthly_search_trends(search_accepted),
     }
+    sources = {"content_kpis": watch_accepted, "search_trends": search_accepted}
+    for name in DAY_MARTS:
+        source = sources[name]
+        if refresh is None:
+            built[name] = built[name](source)
+        else:
+            changed = F.col("event_date").isin(refresh.days)
+            kept = refresh.published[name].where(~changed)
+            built[name] = kept.unionByName(built[name](source.where(changed)))
+    return built
+
+
+def day_refresh(lake: Lakehouse, days: list[dt.date]) -> DayRefresh | None:
+    """What the day-grained marts can reuse from the published gold, or ``None`` to rebuild.
+
+    A published day stays valid while its silver is unchanged. Silver is rewritten only by
+    loads, and each load stamps its days' stage counts with its run ID, so the days to
+    recompute are the requested ones and every day stamped by a run later than the one
+    that published the marts (a load that stopped or failed its gate after writing silver).
+    """
+    current = lake.current_publications()
+    if any(name not in current for name in DAY_MARTS):
+        return None
+    published_run = min(current[name]["run_id"] for name in DAY_MARTS)
+    stamped = lake.read_stages().where(F.col("run_id") > F.lit(published_run)).select("event_date").distinct()
+    stale = {r["event_date"] for r in stamped.collect()} | set(days)
+    published = {name: lake.spark.read.parquet(current[name]["path"]) for name in DAY_MARTS}
+    return DayRefresh(published=published, days=sorted(stale))
 
 
 def stage_and_check_gold(
@@ -90,11 +138,12 @@ def stage_and_check_gold(
     search_accepted: DataFrame,
     stages: DataFrame,
     run_id: str,
+    refresh: DayRefresh | None = None,
 ) -> tuple[dict[str, int], dict[str, bool]]:
     """Write the four marts under ``run_id`` and evaluate the gate's checks on them."""
     mart_rows = {
         name: lake.stage_mart(name, df, run_id)
-        for name, df in build_marts(masters, watch_accepted, search_accepted).items()
+        for name, df in build_marts(masters, watch_accepted, search_accepted, refresh).items()
     }
     counts = lake.spark.createDataFrame(list(mart_rows.items()), "mart string, rows bigint")
     checks = {r["check"]: bool(r["passed"]) for r in quality.quality_checks(stages, counts).collect()}
@@ -151,7 +200,9 @@ def load_days(
         silver["watch"].where(F.col("event_date").isin(days)),
         landed["search"],
         silver["search"].where(F.col("event_date").isin(days)),
-    )
+    ).withColumn("run_id", F.lit(run_id))
+    # Decide what gold can reuse before this run stamps its days.
+    refresh = None if full_reload else day_refresh(lake, days)
     lake.replace_days(day_stages, lake.path("stages"), days, set(days), only_these_days=full_reload)
 
     notify("gold")
@@ -163,6 +214,7 @@ def load_days(
         cleanse.search_accepted(silver["search"]),
         all_stages,
         run_id,
+        refresh,
     )
 
     notify("report")
@@ -192,7 +244,7 @@ def load_days(
     return LoadResult(
         run_id=run_id,
         days=days,
-        stages=lake.read_stages().where(F.col("event_date").isin(days)),
+        stages=lake.read_stages().where(F.col("event_date").isin(days)).select(*quality.STAGE_COLUMNS),
         mart_rows=mart_rows,
         checks=checks,
         published=published,

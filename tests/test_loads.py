@@ -47,7 +47,7 @@ def table_rows(lake: Lakehouse):
     for log in ("watch", "search"):
         out[f"bronze_{log}"] = sorted(map(repr, lake.read_bronze(log).collect()))
         out[f"silver_{log}"] = sorted(map(repr, lake.read_silver(log).collect()))
-    out["stages"] = sorted(map(repr, lake.read_stages().collect()))
+    out["stages"] = sorted(map(repr, lake.read_stages().select(*STAGE_COLUMNS).collect()))
     for mart in MARTS:
         df = lake.read_mart(mart)
         out[mart] = sorted(map(repr, df.collect())) if df is not None else None
@@ -74,6 +74,23 @@ def test_backfill_equals_daily_loads(spark, tmp_path):
     assert table_rows(Lakehouse(spark, daily)) == table_rows(Lakehouse(spark, backfill))
 
 
+def test_days_rewritten_by_a_stopped_load_are_recomputed_in_gold(spark, tmp_path):
+    clean, stopped = str(tmp_path / "clean"), str(tmp_path / "stopped")
+    run(spark, clean, [D1, D2, D3], export=False)
+
+    def stop(at):
+        if at == "gold":
+            raise LoadInterrupted(at)
+
+    run(spark, stopped, [D1], export=False)
+    with pytest.raises(LoadInterrupted):
+        run(spark, stopped, [D2], export=False, on_stage=stop)
+    run(spark, stopped, [D3], export=False)
+    kpis = {r["event_date"] for r in Lakehouse(spark, stopped).read_mart("content_kpis").collect()}
+    assert kpis == {D1, D2, D3}
+    assert table_rows(Lakehouse(spark, stopped)) == table_rows(Lakehouse(spark, clean))
+
+
 def test_full_reload_keeps_only_requested_days(spark, workdir):
     run(spark, workdir, [D1, D2, D3], export=False)
     run(spark, workdir, [D1], full_reload=True, export=False)
