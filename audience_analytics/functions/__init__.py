@@ -6,7 +6,6 @@ from audience_analytics.functions.columns import (
     is_blank_query,
     month_of,
     normalize_query,
-    null_safe_sum,
     round_half_up,
     utc_date,
     utc_month,
@@ -25,7 +24,6 @@ __all__ = [
     "is_unparsable",
     "month_of",
     "normalize_query",
-    "null_safe_sum",
     "parse_cell",
     "round_half_up",
     "split_cells",

@@ -71,7 +71,3 @@ def completion_ratio(minutes: ColumnLike, duration: ColumnLike) -> Column:
     """
     return F.least(F.try_divide(_col(minutes), _col(duration)), F.lit(1.0))
 
-
-def null_safe_sum(c: ColumnLike) -> Column:
-    """Sum that treats NULL as 0 and gives 0 for an all-NULL group."""
-    return F.coalesce(F.sum(_col(c)), F.lit(0))

@@ -34,19 +34,6 @@ CONTENT_KPIS = [
 ]
 SEARCH_TRENDS = ["event_date", "query", "result_category", "searches", "clicks", "click_through_rate"]
 MONTHLY_SEARCH_TRENDS = ["month", "query", "searches", "clicks"]
-PROFILE_ACTIVITY = [
-    "view_events",
-    "sessions",
-    "unique_titles",
-    "watch_minutes",
-    "avg_completion_rate",
-    "last_watch_at",
-    "searches",
-    "search_clicks",
-    "last_search_at",
-    "favorite_category",
-    "engagement_segment",
-]
 
 
 def _clicks() -> F.Column:

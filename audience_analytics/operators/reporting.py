@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 
 from audience_analytics.functions.columns import month_of, round_half_up
 
-SEGMENT_COLUMNS = ["customers", "active_customers", "watch_minutes"]
-
-
 def content_measures(content_kpis: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Total views, summed daily unique viewers, watch hours and unweighted completion rate."""
     by = ["category"] if by is None else by

@@ -91,7 +91,3 @@ WATCH_REQUIRED = [
 ]
 SEARCH_REQUIRED = ["search_id", "customer_id", "query", "search_ts"]
 
-
-def ddl(schema: StructType) -> str:
-    """Spark DDL string of a schema, for ``from_csv`` and streaming readers."""
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
