@@ -241,27 +241,29 @@ def reconciliation_totals(
 ) -> DataFrame:
     """(invariant, left_total, right_total, holds) for the cross-mart invariants.
 
-    Every total is a one-row aggregate; they are attached as scalar subqueries to a
+    The totals of each frame come from one aggregate, attached as a scalar subquery to a
     one-row relation, so the result is one lazy plan and no join between the totals.
     """
 
-    def total(df: DataFrame, expr: Column) -> Column:
-        return df.agg(F.coalesce(expr, F.lit(0)).cast("bigint")).scalar()
-
-    accepted_watch = total(watch_accepted, F.count(F.lit(1)))
-    accepted_search = total(search_accepted, F.count(F.lit(1)))
-    daily_searches = total(search_trends, F.sum("searches"))
+    def totals(df: DataFrame, **exprs: Column) -> dict[str, Column]:
+        """Several totals of one frame from a single scalar subquery returning a struct."""
+        fields = [F.coalesce(e, F.lit(0)).cast("bigint").alias(n) for n, e in exprs.items()]
+        row = df.agg(F.struct(*fields)).scalar()
+        return {n: row[n] for n in exprs}
+
+    watch = totals(watch_accepted, rows=F.count(F.lit(1)))
+    search = totals(search_accepted, rows=F.count(F.lit(1)))
+    kpis = totals(content_kpis, views=F.sum("views"))
+    profile = totals(customer_profile, views=F.sum("view_events"), searches=F.sum("searches"))
+    daily = totals(search_trends, searches=F.sum("searches"), clicks=F.sum("clicks"))
+    monthly = totals(monthly_search_trends, searches=F.sum("searches"), clicks=F.sum("clicks"))
     pairs = [
-        ("kpi_views", total(content_kpis, F.sum("views")), accepted_watch),
-        ("profile_views", total(customer_profile, F.sum("view_events")), accepted_watch),
-        ("daily_vs_monthly_searches", daily_searches, total(monthly_search_trends, F.sum("searches"))),
-        ("trend_searches", daily_searches, accepted_search),
-        ("profile_searches", total(customer_profile, F.sum("searches")), accepted_search),
-        (
-            "daily_vs_monthly_clicks",
-            total(search_trends, F.sum("clicks")),
-            total(monthly_search_trends, F.sum("clicks")),
-        ),
+        ("kpi_views", kpis["views"], watch["rows"]),
+        ("profile_views", profile["views"], watch["rows"]),
+        ("daily_vs_monthly_searches", daily["searches"], monthly["searches"]),
+        ("trend_searches", daily["searches"], search["rows"]),
+        ("profile_searches", profile["searches"], search["rows"]),
+        ("daily_vs_monthly_clicks", daily["clicks"], monthly["clicks"]),
     ]
     one = watch_accepted.sparkSession.range(1)
     rows = F.array(

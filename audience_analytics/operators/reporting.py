@@ -128,13 +128,14 @@ def month_over_month(monthly: DataFrame, key: str) -> DataFrame:
 
     ``monthly`` holds (month, key, value) with at most one row per (month, key). The spine
     runs over every calendar month from the earliest to the latest month present, found
-    by two scalar subqueries in the same plan (no rows, no spine). Each key's months are
+    by one scalar subquery in the same plan (no rows, no spine). Each key's months are
     gathered into a map, bounded by the spine's length; the spine is generated per key and
     the previous month's value is a lookup in the same map, so no window and no join with
     a calendar table are needed.
     """
-    start = F.to_date(F.concat(monthly.agg(F.min("month")).scalar(), F.lit("-01")))
-    end = F.to_date(F.concat(monthly.agg(F.max("month")).scalar(), F.lit("-01")))
+    bounds = monthly.agg(F.struct(F.min("month").alias("first"), F.max("month").alias("last"))).scalar()
+    start = F.to_date(F.concat(bounds["first"], F.lit("-01")))
+    end = F.to_date(F.concat(bounds["last"], F.lit("-01")))
     per_key = monthly.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("month", "value"))).alias("values"))
     spine = per_key.select(key, "values", F.explode(F.sequence(start, end, F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
     value = F.coalesce(F.element_at("values", month_of("month_start")), F.lit(0.0))
