@@ -1,0 +1 @@
+"""Structured Streaming versions of the cleansing path and the daily marts."""
