@@ -11,7 +11,10 @@ Plan: ``row_number() == 1`` over (day, ID). Spark turns this into a window group
 that already keeps one row per group on the map side, before the shuffle, so a group of
 copies holding a large share of the rows costs one row per map task in the exchange.
 Rows with a NULL ID get a unique surrogate partition so they neither collapse nor pile
-up in a single window partition.
+up in a single window partition. The surrogate comes from ``monotonically_increasing_id``,
+whose value is fixed by the input partition and the row's position in it; a retried scan
+task reproduces it, and it only keeps apart rows that are all kept anyway, so a lost
+executor cannot change the result.
 """
 
 from __future__ import annotations
