@@ -5,7 +5,8 @@ Layout under ``root``::
     bronze/{watch,search}/event_date=D/         every typed source row of day D
     silver/{watch,search}/event_date=D/         deduplicated, classified rows of day D;
                                                 accepted rows have rejection_reason NULL
-    stages/event_date=D/                         stage counts of day D (both logs)
+    stages/event_date=D/                         stage counts of day D (both logs), stamped
+                                                 with the run that last wrote its silver
     reports/quality/event_date=D/                quality report row of day D
     loads/                                       one row per successfully loaded day and run
     gold/<mart>/run=<run_id>/                    a built mart, staged under its run
