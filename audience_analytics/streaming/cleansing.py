@@ -21,11 +21,16 @@ accepted and quarantine outputs, and an older delivery arriving late loses. The
 and quarantine outputs are that resolved view.
 
 Each batch writes in proportion to its own size; the mart refresh reads only the touched
-days. Superseded versions stay in the log until a batch load of closed days folds them.
+days. ``compact`` folds the resolved rows of chosen days into a base table, each day
+stamped with the last batch it includes; readers then take the base and only the change
+partitions after that stamp, which partition filters skip without reading. Nothing is
+deleted: superseded change files simply stop being read.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -80,15 +85,56 @@ class ContinuousCleansing:
     def mart_path(self) -> str:
         return self.lake.path(self.setup["mart"])
 
+    @property
+    def base_path(self) -> str:
+        return self.lake.path("compacted", self.log)
+
+    def _schema(self):
+        return self.lake.silver_schema(self.log).add(BATCH, "long")
+
+    def compacted_through(self) -> dict:
+        """Per compacted day, the last batch folded into the base (one row per day)."""
+        base = self.lake.read_partitioned(self.base_path, self._schema())
+        rows = base.groupBy("event_date").agg(F.max(BATCH).alias("through")).collect()
+        return {r["event_date"]: r["through"] for r in rows}
+
     def changes(self) -> DataFrame:
-        """Every classified version appended so far, with the batch that appended it."""
-        schema = self.lake.silver_schema(self.log).add(BATCH, "long")
-        return self.lake.read_partitioned(self.changes_path, schema)
+        """The versions still to resolve: the compacted base and every later change."""
+        schema = self._schema()
+        log = self.lake.read_partitioned(self.changes_path, schema)
+        through = self.compacted_through()
+        if not through:
+            return log
+        already = [(F.col("event_date") == F.lit(day)) & (F.col(BATCH) <= F.lit(n)) for day, n in through.items()]
+        newer = log.where(~reduce(lambda a, b: a | b, already))
+        return self.lake.read_partitioned(self.base_path, schema).unionByName(newer)
 
     def classified(self) -> DataFrame:
         """The current outcome of every event: the latest version of each, as classified."""
         return self.setup["dedup"](self.changes()).drop(BATCH)
 
+    def compact(self, days: list | None = None) -> None:
+        """Fold the resolved rows of ``days`` (default: every day seen) into the base table.
+
+        Each compacted row keeps the batch that wrote it; the day's largest batch ID marks
+        how far the base reaches. Rerunning gives the same base.
+        """
+        changes = self.changes()
+        if days is None:
+            days = [r["event_date"] for r in changes.select("event_date").distinct().collect()]
+        if not days:
+            return
+        resolved = self.setup["dedup"](changes.where(F.col("event_date").isin(days)))
+        last = changes.where(F.col("event_date").isin(days)).groupBy("event_date").agg(F.max(BATCH).alias("__last"))
+        # Stamp every compacted row of a day with the day's last batch so the stamp survives
+        # even when the newest version of the day lost to an older one.
+        stamped = resolved.drop(BATCH).join(last, "event_date").withColumnRenamed("__last", BATCH)
+        staging = self.lake.path("_staging", "compacted", self.log)
+        stamped.select(*self._schema().fieldNames()).write.mode("overwrite").parquet(staging)
+        staged = self.spark.read.parquet(staging)
+        with_rows = {r["event_date"] for r in staged.select("event_date").distinct().collect()}
+        self.lake.replace_days(staged, self.base_path, days, with_rows)
+
     def accepted(self) -> DataFrame:
         table = self.classified()
         if self.log == "watch":

@@ -62,3 +62,20 @@ def test_replayed_batch_changes_nothing(spark, tmp_path):
     twice, _ = run_batches(spark, str(tmp_path / "twice"), replay_last=True)
     assert sorted(map(repr, once.classified().collect())) == sorted(map(repr, twice.classified().collect()))
     assert sorted(map(repr, once.mart().collect())) == sorted(map(repr, twice.mart().collect()))
+
+
+def test_compaction_changes_no_output(spark, tmp_path):
+    plain, _ = run_batches(spark, str(tmp_path / "plain"))
+    m = masters(spark)
+    compacted = ContinuousCleansing(spark, "watch", m, str(tmp_path / "compacted"))
+    compacted.process_batch(watch_log(spark, BATCHES[0]), 0)
+    compacted.compact()
+    for i, rows in enumerate(BATCHES[1:], start=1):
+        compacted.process_batch(watch_log(spark, rows), i)
+    compacted.process_batch(watch_log(spark, BATCHES[-1]), len(BATCHES) - 1)
+    compacted.compact([D1])
+    assert compacted.compacted_through()[D1] == len(BATCHES) - 1
+    for name in ("classified", "quarantine", "accepted", "mart"):
+        left = sorted(map(repr, getattr(plain, name)().collect()))
+        right = sorted(map(repr, getattr(compacted, name)().collect()))
+        assert left == right, name
