@@ -80,6 +80,26 @@ def monthly_search_trends(search_accepted: DataFrame) -> DataFrame:
     )
 
 
+def search_month_parts(search_accepted: DataFrame) -> DataFrame:
+    """Per delivery day, UTC month of ``search_ts`` and normalised query: searches and clicks.
+
+    The monthly trends are sums of these parts over delivery days. The parts are grouped
+    by delivery day, so a load can refresh them for the days it changed and reuse the rest.
+    """
+    return search_accepted.groupBy(
+        "event_date", utc_month("search_ts").alias("month"), normalize_query("query").alias("query")
+    ).agg(F.count(F.lit(1)).alias("searches"), _clicks().alias("clicks"))
+
+
+def monthly_from_parts(parts: DataFrame) -> DataFrame:
+    """Monthly search trends from day parts; clicks stay NULL when every part's clicks is."""
+    return (
+        parts.groupBy("month", "query")
+        .agg(F.sum("searches").alias("searches"), F.sum("clicks").alias("clicks"))
+        .select(*MONTHLY_SEARCH_TRENDS)
+    )
+
+
 def category_minutes(watch_accepted: DataFrame) -> DataFrame:
     """Lifetime watch minutes per customer and category, unrounded."""
     return watch_accepted.groupBy("customer_id", "category").agg(

@@ -14,8 +14,9 @@ Order of work, so that a failure leaves the lakehouse consistent:
 4. deduplicate and classify from the landed rows and replace those days in silver;
 5. record the days' stage counts;
 6. build the four marts from all accepted history and stage them under this run (the
-   day-grained marts recompute only the days whose silver changed since the published
-   gold and reuse the published rows of every other day);
+   day-grained marts, and the day parts the monthly trends are summed from, recompute
+   only the days whose silver changed since the published gold and reuse the published
+   rows of every other day);
 7. evaluate the gate and write the days' quality reports (also when the gate fails);
 8. publish the staged marts only if every check passed, record the loaded days, export.
 
@@ -77,7 +78,9 @@ def delivered_days(logs: EventLogs, days: list[dt.date]) -> dict[str, set[dt.dat
 
 
 # Marts grouped by delivery day: a day's rows depend on that day's accepted rows only.
-DAY_MARTS = ("content_kpis", "search_trends")
+# search_month_parts is published with gold to rebuild the monthly trends from, but is
+# neither checked by the gate nor exported.
+DAY_MARTS = ("content_kpis", "search_trends", "search_month_parts")
 
 
 @dataclass(frozen=True)
@@ -94,23 +97,27 @@ def build_marts(
     search_accepted: DataFrame,
     refresh: DayRefresh | None = None,
 ) -> dict[str, DataFrame]:
-    """The four marts; with ``refresh``, day-grained marts recompute only ``refresh.days``."""
-    built = {
-        "customer_profile": marts.customer_profile(masters.subscribers, watch_accepted, search_accepted),
-        "content_kpis": marts.content_kpis,
-        "search_trends": marts.search_trends,
-        "monthly_search_trends": marts.monthly_search_trends(search_accepted),
+    """The four marts and the monthly parts; with ``refresh``, day-grained ones recompute only ``refresh.days``."""
+    builders = {
+        "content_kpis": (marts.content_kpis, watch_accepted),
+        "search_trends": (marts.search_trends, search_accepted),
+        "search_month_parts": (marts.search_month_parts, search_accepted),
     }
-    sources = {"content_kpis": watch_accepted, "search_trends": search_accepted}
-    for name in DAY_MARTS:
-        source = sources[name]
+    built = {}
+    for name, (build, source) in builders.items():
         if refresh is None:
-            built[name] = built[name](source)
+            built[name] = build(source)
         else:
             changed = F.col("event_date").isin(refresh.days)
             kept = refresh.published[name].where(~changed)
-            built[name] = kept.unionByName(built[name](source.where(changed)))
-    return built
+            built[name] = kept.unionByName(build(source.where(changed)))
+    return {
+        "customer_profile": marts.customer_profile(masters.subscribers, watch_accepted, search_accepted),
+        "content_kpis": built["content_kpis"],
+        "search_trends": built["search_trends"],
+        "monthly_search_trends": marts.monthly_from_parts(built["search_month_parts"]),
+        "search_month_parts": built["search_month_parts"],
+    }
 
 
 def day_refresh(lake: Lakehouse, days: list[dt.date]) -> DayRefresh | None:
@@ -141,10 +148,14 @@ def stage_and_check_gold(
     refresh: DayRefresh | None = None,
 ) -> tuple[dict[str, int], dict[str, bool]]:
     """Write the four marts under ``run_id`` and evaluate the gate's checks on them."""
-    mart_rows = {
-        name: lake.stage_mart(name, df, run_id)
-        for name, df in build_marts(masters, watch_accepted, search_accepted, refresh).items()
-    }
+    built = build_marts(masters, watch_accepted, search_accepted, refresh)
+    # The parts are staged first so the monthly trends are summed from the staged copy.
+    parts_rows = lake.stage_mart("search_month_parts", built.pop("search_month_parts"), run_id)
+    built["monthly_search_trends"] = marts.monthly_from_parts(
+        lake.spark.read.parquet(lake.staged_mart_path("search_month_parts", run_id))
+    )
+    mart_rows = {name: lake.stage_mart(name, df, run_id) for name, df in built.items()}
+    mart_rows["search_month_parts"] = parts_rows
     counts = lake.spark.createDataFrame(list(mart_rows.items()), "mart string, rows bigint")
     checks = {r["check"]: bool(r["passed"]) for r in quality.quality_checks(stages, counts).collect()}
     return mart_rows, checks
