@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audience_analytics.llm import bpe, exact_dedup, mixing, sharding
+from audience_analytics.llm import bpe, exact_dedup, mixing, privacy, sharding, toxicity
 from audience_analytics.sources.tables import read_table
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -60,3 +60,37 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     """Words that a mixture by source weights 5, 2 and 1 takes from each document."""
     mixed = mixing.mix_sources(read_table(spark, root, "documents"), weights=(5, 2, 1), most_repeats=3)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"))
+
+
+TOXIC_SCORE = 0.7
+
+
+def held_out(doc_id: Column) -> Column:
+    """Whether a labelled document is kept from training, to measure the scores on it."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score and decision for every document, learned from labels not held out."""
+    docs = read_table(spark, root, "documents")
+    model = toxicity.fit_toxicity(docs, read_table(spark, root, "labels"), usable=~held_out(F.col("doc_id")))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    )
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Identifiers and revealing terms of every document, as counts, a digest and a list of spans."""
+    found = privacy.find_personal_data(read_table(spark, root, "documents"))
+    names = F.array(*[F.lit(kind) for kind in privacy.KINDS])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.element_at(names, s["kind"] + 1), s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == privacy.KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda s: s["kind"] < len(privacy.PATTERNS))
+    return found.select(
+        "doc_id", *[count(kind) for kind in privacy.PATTERNS], F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
+    )
