@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audience_analytics.llm import bpe, exact_dedup, mixing, privacy, sharding, toxicity
+from audience_analytics.llm import bpe, exact_dedup, mixing, neighbours, privacy, sharding, toxicity
 from audience_analytics.sources.tables import read_table
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -94,3 +94,8 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         "doc_id", *[count(kind) for kind in privacy.PATTERNS], F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
     )
+
+
+def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding, searched among all of them."""
+    return neighbours.nearest_vectors(read_table(spark, root, "embeddings"), is_query=F.col("vec_id") % 20 == 0, neighbours=20)
