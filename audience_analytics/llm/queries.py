@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audience_analytics.llm import bpe, exact_dedup, mixing, neighbours, privacy, sharding, toxicity
+from audience_analytics.llm import bpe, exact_dedup, html_text, mixing, neighbours, privacy, sharding, toxicity
 from audience_analytics.sources.tables import read_table
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -99,3 +99,10 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding, searched among all of them."""
     return neighbours.nearest_vectors(read_table(spark, root, "embeddings"), is_query=F.col("vec_id") % 20 == 0, neighbours=20)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, root, "pages")
+    texts = html_text.extract_main_text(pages, html_text.fit_labeller(pages), keep=["url"])
+    return texts.select("page_id", "url", F.col("main_text").alias("text"), F.char_length("main_text").cast("long").alias("n_chars"))
