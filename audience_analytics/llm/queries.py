@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audience_analytics.llm import bpe, exact_dedup, html_text, mixing, neighbours, privacy, sharding, toxicity
+from audience_analytics.llm import bpe, exact_dedup, html_text, mixing, neighbours, ngram_join, privacy, sharding, toxicity
 from audience_analytics.sources.tables import read_table
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -75,7 +75,10 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     model = toxicity.fit_toxicity(docs, read_table(spark, root, "labels"), usable=~held_out(F.col("doc_id")))
     return toxicity.score_toxicity(docs, model).select(
-        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+        "doc_id",
+        held_out(F.col("doc_id")).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= TOXIC_SCORE).cast("int").alias("predicted"),
     )
 
 
@@ -106,3 +109,8 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     pages = read_table(spark, root, "pages")
     texts = html_text.extract_main_text(pages, html_text.fit_labeller(pages), keep=["url"])
     return texts.select("page_id", "url", F.col("main_text").alias("text"), F.char_length("main_text").cast("long").alias("n_chars"))
+
+
+def near_copy_components(spark: SparkSession, root: str) -> DataFrame:
+    """Documents linked by nine tenths of their three-word shingles, as components."""
+    return ngram_join.link_near_copies(read_table(spark, root, "documents"), similarity="0.9", words=3)

@@ -12,13 +12,14 @@ Fitting uses a bounded sample of labelled rows. Scoring reads every whole text i
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from audience_analytics.llm.storage import stored
 from audience_analytics.llm.text import filled, slices
@@ -195,10 +196,10 @@ def fit_toxicity(
     return ToxicityModel(dict(zip(vocabulary, weights[:-1].tolist(), strict=True)), float(weights[-1]))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: Sequence[str] = ("doc_id",), text_col: str = "text") -> DataFrame:
     """Score the whole text of every row.
 
-    Returns ``<id_col>`` and ``score`` (0 to 1). Null texts count as empty and get the score
+    Returns the columns named in ``keep`` and ``toxicity`` (0 to 1). Null texts count as empty and get the score
     of a text without any known term. Repeated rows are scored one by one, other columns are
     ignored, and an empty table gives an empty result.
     """
@@ -208,9 +209,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
         score_text = shared.value.score_function()
         for batch in batches:
             for rows in slices(batch):
-                scores = [score_text(text) for text in rows.column(1).to_pylist()]
-                yield pa.record_batch([rows.column(0), pa.array(scores, pa.float64())], ["id", "score"])
+                scores = [score_text(text) for text in rows.column(0).to_pylist()]
+                yield pa.record_batch([*rows.columns[1:], pa.array(scores, pa.float64())], names)
 
-    rows = docs.select(F.col(id_col).alias("id"), filled(F.col(text_col)).alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(score, f"id {kind}, score double").withColumnRenamed("id", id_col)
+    rows = docs.select(filled(F.col(text_col)).alias("scored text"), *keep)
+    schema = StructType([*rows.schema.fields[1:], StructField("toxicity", DoubleType())])
+    names = schema.names
+    return rows.mapInArrow(score, schema)
