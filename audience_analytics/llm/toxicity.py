@@ -186,12 +186,13 @@ def fit_toxicity(
     if not vocabulary:
         return ToxicityModel({}, float(np.log(base / (1 - base))))
     wanted = F.array(*[F.lit(term) for term in vocabulary])
-    kept = found.orderBy("label_id").select(F.array_intersect("terms", wanted).alias("terms")).collect()
+    # At most TRAINING_ROWS rows of at most TERMS terms.
+    kept = found.orderBy("label_id").select("toxic", F.array_intersect("terms", wanted).alias("terms")).collect()
     place = {term: k for k, term in enumerate(vocabulary)}
     features = np.zeros((len(kept), len(vocabulary)), np.float32)
     for k, row in enumerate(kept):
         features[k, [place[term] for term in row["terms"]]] = 1
-    posterior = fit_label_model(features[:, :VOTERS])
+    posterior = fit_label_model(features[:, :VOTERS], np.array([row["toxic"] for row in kept]))
     weights = fit_linear(features, posterior)
     return ToxicityModel(dict(zip(vocabulary, weights[:-1].tolist(), strict=True)), float(weights[-1]))
 
