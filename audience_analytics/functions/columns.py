@@ -23,9 +23,10 @@ def round_half_up(c: ColumnLike, scale: int) -> Column:
 
     The value is first fixed to ten decimal places, which absorbs the binary noise of a
     floating-point sum (``1234.5649999999998`` becomes ``1234.565``), and only then rounded
-    to ``scale`` places. The result is a double again.
+    to ``scale`` places. The result is a double again. NaN stays NaN.
     """
-    return F.round(_col(c).cast("decimal(38,10)"), scale).cast("double")
+    rounded = F.round(_col(c).cast("decimal(38,10)"), scale).cast("double")
+    return F.when(F.isnan(_col(c)), F.lit(float("nan"))).otherwise(rounded)
 
 
 def fixed10(c: ColumnLike) -> Column:

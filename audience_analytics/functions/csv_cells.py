@@ -9,7 +9,7 @@ Rules:
 * A line splits at commas, except inside double quotes; inside quotes a doubled quote
   stands for one quote. A final carriage return is not part of the line.
 * An empty cell is NULL; other text is kept as is, outer spaces included.
-* Timestamps are ISO-8601 with ``Z`` or a ``+hh:mm`` offset; numbers are decimals with a
+* Timestamps are ISO-8601 in UTC, ending in ``Z`` or ``+00:00``; numbers are decimals with a
   ``.`` point; booleans are ``true`` or ``false`` in any case. A cell that does not parse
   becomes NULL.
 """
@@ -20,9 +20,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DoubleType, StringType, TimestampType
 
-# A comma separates cells only when an even number of quotes follows it up to the end of
-# the line, i.e. when it is not inside a quoted cell.
-_CELL_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A cell and the comma before it, read from left to right. A cell that starts with a quote
+# goes on to the closing quote, past commas and doubled quotes, or to the end of the line.
+_CELL = r',("(?:[^"]++|"")*+"?[^,]*+|[^,]*+)'
 _TIMESTAMP_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _BYTE_ORDER_MARK = "\ufeff"
@@ -48,7 +48,7 @@ def unquote(cell: Column) -> Column:
 
 def split_cells(line: Column) -> Column:
     """``array<string>`` of the line's cells, unquoted, empty cells as NULL."""
-    raw = F.split(strip_line_end(line), _CELL_SEPARATOR, -1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), strip_line_end(line)), F.lit(_CELL), F.lit(1))
     return F.transform(raw, unquote)
 
 
@@ -58,7 +58,8 @@ def split_header(line: Column) -> Column:
 
 
 def parse_timestamp(cell: Column) -> Column:
-    return F.try_to_timestamp(cell, F.lit(_TIMESTAMP_PATTERN))
+    in_utc = cell.endswith("Z") | cell.endswith("+00:00")
+    return F.when(in_utc, F.try_to_timestamp(cell, F.lit(_TIMESTAMP_PATTERN)))
 
 
 def parse_double(cell: Column) -> Column:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from audience_analytics.functions.columns import completion_ratio
 from audience_analytics.operators.dedup import search_dedup, watch_dedup
 from audience_analytics.operators.enrich import (
-    DEFAULT_MAX_BROADCAST_ROWS,
     enrich_search,
     enrich_watch,
 )
@@ -61,7 +60,6 @@ def classify_watch_dedup(
     masters: Masters,
     *,
     tolerance: float = WATCH_TOLERANCE,
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
     carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Enrich and classify already-deduplicated watch events.
@@ -70,7 +68,7 @@ def classify_watch_dedup(
     """
     reason = first_broken(watch_rules(tolerance))
     return (
-        enrich_watch(dedup, masters, max_broadcast_rows)
+        enrich_watch(dedup, masters)
         .withColumn("rejection_reason", reason)
         .withColumn(
             "completion_ratio",
@@ -86,12 +84,11 @@ def classify_search_dedup(
     dedup: DataFrame,
     masters: Masters,
     *,
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
     carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Enrich and classify already-deduplicated searches (``carry`` as for watch events)."""
     return (
-        enrich_search(dedup, masters, max_broadcast_rows)
+        enrich_search(dedup, masters)
         .withColumn("rejection_reason", first_broken(search_rules()))
         .select(*SEARCH_CLASSIFIED, *carry)
     )

@@ -5,14 +5,9 @@ master row matches. Keys match exactly (case and spaces matter) and a NULL key n
 matches. A marker column on the master side tells "no match" apart from a matching master
 row whose attribute happens to be NULL.
 
-Join strategy: a master is broadcast by hint only when its counted row count is at most
-``max_broadcast_rows``; otherwise the choice is Spark's, which broadcasts only under its
-size threshold (estimated from the files, and re-checked by adaptive execution on the
-actual shuffle output) and falls back to a sort-merge join with adaptive skew handling.
-A subscriber base that grows with the business therefore never becomes a broadcast that
-outgrows executor memory. The catalogue is small and is normally
-broadcast, which also keeps a hot title or the NULL result key of unclicked searches from
-skewing a shuffle.
+Join strategy: the choice is Spark's. It broadcasts a master only under its size threshold
+(estimated from the files, and re-checked by adaptive execution on the actual shuffle
+output) and otherwise uses a sort-merge join with adaptive skew handling.
 """
 
 from __future__ import annotations
@@ -22,41 +17,23 @@ from pyspark.sql import functions as F
 
 from audience_analytics.sources.masters import Masters
 
-# About 64 bytes per projected master row: one million rows broadcast in roughly 64 MB.
-DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
-
 CUSTOMER_KNOWN = "__customer_known"
 CONTENT_KNOWN = "__content_known"
 
 
-def join_master(
-    facts: DataFrame, master: DataFrame, key: str, master_rows: int | None, max_broadcast_rows: int
-) -> DataFrame:
-    """Left join ``facts`` to a keyed master projection on ``key``.
-
-    A counted master within the row bound is broadcast; otherwise Spark chooses, by its
-    size estimate and, at run time, by the actual size of the master's shuffle output.
-    """
-    counted_small = master_rows is not None and master_rows <= max_broadcast_rows
-    side = F.broadcast(master) if counted_small else master
-    return facts.join(side, on=key, how="left")
-
-
-def enrich_watch(watch: DataFrame, masters: Masters, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+def enrich_watch(watch: DataFrame, masters: Masters) -> DataFrame:
     """Add ``plan_type``, ``region``, ``title``, ``category``, ``duration_minutes`` and match markers."""
     subscribers = masters.subscribers.select("customer_id", "plan_type", "region", F.lit(True).alias(CUSTOMER_KNOWN))
     catalogue = masters.catalogue.select(
         "content_id", "title", "category", "duration_minutes", F.lit(True).alias(CONTENT_KNOWN)
     )
-    joined = join_master(watch, subscribers, "customer_id", masters.subscriber_rows, max_broadcast_rows)
-    return join_master(joined, catalogue, "content_id", masters.catalogue_rows, max_broadcast_rows)
+    return watch.join(subscribers, "customer_id", "left").join(catalogue, "content_id", "left")
 
 
-def enrich_search(search: DataFrame, masters: Masters, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+def enrich_search(search: DataFrame, masters: Masters) -> DataFrame:
     """Add ``plan_type``, ``region``, ``result_category`` (category of the result title) and a marker."""
     subscribers = masters.subscribers.select("customer_id", "plan_type", "region", F.lit(True).alias(CUSTOMER_KNOWN))
     results = masters.catalogue.select(
         F.col("content_id").alias("result_content_id"), F.col("category").alias("result_category")
     )
-    joined = join_master(search, subscribers, "customer_id", masters.subscriber_rows, max_broadcast_rows)
-    return join_master(joined, results, "result_content_id", masters.catalogue_rows, max_broadcast_rows)
+    return search.join(subscribers, "customer_id", "left").join(results, "result_content_id", "left")

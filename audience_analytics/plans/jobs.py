@@ -113,11 +113,14 @@ def interrupted_load_restart(
 def daily_catchup_run(
     spark: SparkSession, root: str, first: dt.date | None = None, last: dt.date | None = None
 ) -> DataFrame:
-    """Scheduled catch-up: load each missing day from ``first`` to ``last`` one at a time."""
+    """Scheduled catch-up: load each missing day from ``first`` to ``last`` one at a time.
+
+    The default is every delivered day, from the first to the newest.
+    """
     subscribers, catalogue, logs = _inputs(spark, root)
     available = delivery_days(logs)
     first = first or available[0]
-    last = last or min(available[-1], first + dt.timedelta(days=2))
+    last = last or available[-1]
     lake_root = new_lake_root(spark, "daily-catchup-run")
     catch_up(spark, lake_root, subscribers, catalogue, logs, first, last, export=False)
     return Lakehouse(spark, lake_root).read_stages().select(*STAGE_COLUMNS)
@@ -191,8 +194,24 @@ def master_data_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, root: str, profile: str = "default") -> DataFrame:
-    """Per delivery day of the folder: stage counts, mart sizes, the gate's assertions and status."""
+    """Per delivery day of the folder: stage counts, mart sizes, the gate's assertions and status.
+
+    The report is written first, as Parquet and as JSON for tools outside Spark, and read
+    back. If an assertion fails on any day, ``QualityGateError`` is raised after that.
+    """
     tables = ServiceTables.read(spark, root)
     stages = quality.stage_counts(tables.logs.watch, tables.watch_classified, tables.logs.search, tables.search_classified)
     gold = {name: df.agg(F.count(F.lit(1))).scalar() for name, df in tables.marts().items()}
-    return quality.quality_report(stages, gold, profile)
+    lake = Lakehouse(spark, new_lake_root(spark, "quality-report"))
+    return gated_report(lake, quality.quality_report(stages, gold, profile))
+
+
+def gated_report(lake: Lakehouse, report: DataFrame) -> DataFrame:
+    """Persist a quality report in ``lake``, then fail if one of its days fails, else return it."""
+    lake.replace_days(report, lake.path("reports", "quality"), [], set())
+    written = lake.read_reports()
+    written.write.mode("overwrite").json(lake.path("reports", "quality-json"))
+    failed = sorted(r["event_date"] for r in written.where("status <> 'PASS'").select("event_date").collect())
+    if failed:
+        raise QualityGateError("quality checks failed for " + ", ".join(str(day) for day in failed))
+    return written

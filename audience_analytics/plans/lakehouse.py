@@ -8,6 +8,8 @@ Layout under ``root``::
     stages/event_date=D/                         stage counts of day D (both logs), stamped
                                                  with the run that last wrote its silver
     reports/quality/event_date=D/                quality report row of day D
+    changes/                                     one row per day and run, written before the run
+                                                 touches the day's silver
     loads/                                       one row per successfully loaded day and run
     gold/<mart>/run=<run_id>/                    a built mart, staged under its run
     gold/_publications/                          one row per published (mart, run)
@@ -47,6 +49,7 @@ STAGES_SCHEMA = (
     "accepted bigint, quarantined bigint, run_id string"
 )
 PUBLICATIONS_SCHEMA = "mart string, run_id string, path string, rows bigint, published_at timestamp"
+CHANGES_SCHEMA = "event_date date, run_id string"
 LOADS_SCHEMA = "event_date date, run_id string, loaded_at timestamp"
 
 
@@ -151,6 +154,15 @@ class Lakehouse:
 
         return self.read_partitioned(self.path("reports", "quality"), QUALITY_REPORT_SCHEMA)
 
+    def note_changes(self, days: list[dt.date], run_id: str) -> None:
+        """Record that ``run_id`` is about to change the silver of ``days``."""
+        self.append(self.spark.createDataFrame([(day, run_id) for day in days], CHANGES_SCHEMA), self.path("changes"))
+
+    def changed_after(self, run_id: str) -> set[dt.date]:
+        """Days whose silver a run later than ``run_id`` changed, or began to change."""
+        changes = self.read_partitioned(self.path("changes"), CHANGES_SCHEMA)
+        return {r["event_date"] for r in changes.where(F.col("run_id") > run_id).select("event_date").distinct().collect()}
+
     def read_loads(self) -> DataFrame:
         return self.read_partitioned(self.path("loads"), LOADS_SCHEMA)
 
@@ -180,10 +192,9 @@ class Lakehouse:
         rows are overwritten with an empty partition. With ``only_these_days`` the whole
         table is replaced, so that it holds exactly ``days``.
         """
-        writer = df.write.partitionBy("event_date").mode("overwrite")
-        if not only_these_days:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(path)
+        # Stated in both cases, since the session may set either mode as its default.
+        overwrite = "static" if only_these_days else "dynamic"
+        df.write.partitionBy("event_date").mode("overwrite").option("partitionOverwriteMode", overwrite).parquet(path)
         empty_schema = _drop_partition_column(df.schema)
         for day in sorted(set(days) - set(days_with_rows)):
             target = f"{path}/event_date={day.isoformat()}"

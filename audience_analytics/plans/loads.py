@@ -124,16 +124,15 @@ def day_refresh(lake: Lakehouse, days: list[dt.date]) -> DayRefresh | None:
     """What the day-grained marts can reuse from the published gold, or ``None`` to rebuild.
 
     A published day stays valid while its silver is unchanged. Silver is rewritten only by
-    loads, and each load stamps its days' stage counts with its run ID, so the days to
-    recompute are the requested ones and every day stamped by a run later than the one
-    that published the marts (a load that stopped or failed its gate after writing silver).
+    loads, and each load notes its days before it touches them. So the days to recompute are
+    the requested ones and every day noted by a run later than the one that published the
+    marts, wherever that run stopped.
     """
     current = lake.current_publications()
     if any(name not in current for name in DAY_MARTS):
         return None
     published_run = min(current[name]["run_id"] for name in DAY_MARTS)
-    stamped = lake.read_stages().where(F.col("run_id") > F.lit(published_run)).select("event_date").distinct()
-    stale = {r["event_date"] for r in stamped.collect()} | set(days)
+    stale = lake.changed_after(published_run) | set(days)
     published = {name: lake.spark.read.parquet(current[name]["path"]) for name in DAY_MARTS}
     return DayRefresh(published=published, days=sorted(stale))
 
@@ -196,6 +195,7 @@ def load_days(
         lake.replace_days(raw, lake.bronze(log), days, found[log], only_these_days=full_reload)
 
     notify("silver")
+    lake.note_changes(days, run_id)
     landed = {log: lake.read_bronze(log).where(F.col("event_date").isin(days)) for log in LOGS}
     classified = {
         "watch": cleanse.classify_watch(landed["watch"], masters),
@@ -212,7 +212,6 @@ def load_days(
         landed["search"],
         silver["search"].where(F.col("event_date").isin(days)),
     ).withColumn("run_id", F.lit(run_id))
-    # Decide what gold can reuse before this run stamps its days.
     refresh = None if full_reload else day_refresh(lake, days)
     lake.replace_days(day_stages, lake.path("stages"), days, set(days), only_these_days=full_reload)
 

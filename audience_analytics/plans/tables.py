@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from audience_analytics.operators import cleanse, marts
 from audience_analytics.operators.dedup import search_dedup, watch_dedup
-from audience_analytics.operators.enrich import DEFAULT_MAX_BROADCAST_ROWS
 from audience_analytics.sources.masters import Masters, guarded_masters
 from audience_analytics.sources.tables import EventLogs, read_event_logs
 
@@ -26,17 +25,14 @@ class ServiceTables:
         self,
         masters: Masters,
         logs: EventLogs,
-        *,
-        max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
     ) -> None:
         self.masters = masters
         self.logs = logs
-        self.max_broadcast_rows = max_broadcast_rows
 
     @classmethod
-    def read(cls, spark: SparkSession, root: str, **options) -> ServiceTables:
+    def read(cls, spark: SparkSession, root: str) -> ServiceTables:
         """Tables of ``root``; a repeated master key makes every query over them fail."""
-        return cls(guarded_masters(spark, root), read_event_logs(spark, root), **options)
+        return cls(guarded_masters(spark, root), read_event_logs(spark, root))
 
     @property
     def subscribers(self) -> DataFrame:
@@ -59,13 +55,13 @@ class ServiceTables:
     @cached_property
     def watch_classified(self) -> DataFrame:
         return cleanse.classify_watch_dedup(
-            self.watch_dedup, self.masters, max_broadcast_rows=self.max_broadcast_rows
+            self.watch_dedup, self.masters
         )
 
     @cached_property
     def search_classified(self) -> DataFrame:
         return cleanse.classify_search_dedup(
-            self.search_dedup, self.masters, max_broadcast_rows=self.max_broadcast_rows
+            self.search_dedup, self.masters
         )
 
     @property

@@ -43,6 +43,8 @@ from audience_analytics.sources.masters import Masters
 
 BATCH = "batch_id"
 
+COMPACTIONS_SCHEMA = "event_date date, through long"
+
 _SETUP = {
     "watch": {
         "schema": schemas.WATCH_LOG,
@@ -93,25 +95,32 @@ class ContinuousCleansing:
         return self.lake.silver_schema(self.log).add(BATCH, "long")
 
     def compacted_through(self) -> dict:
-        """Per compacted day, the last batch folded into the base (one row per day)."""
-        base = self.lake.read_partitioned(self.base_path, self._schema())
-        rows = base.groupBy("event_date").agg(F.max(BATCH).alias("through")).collect()
+        """Per compacted day, the last batch folded into the base (one row per day and compaction)."""
+        stamps = self.lake.read_partitioned(self.lake.path("compactions", self.log), COMPACTIONS_SCHEMA)
+        rows = stamps.groupBy("event_date").agg(F.max("through").alias("through")).collect()
         return {r["event_date"]: r["through"] for r in rows}
 
-    def changes(self) -> DataFrame:
-        """The versions still to resolve: the compacted base and every later change."""
+    def changes(self, days: list | None = None) -> DataFrame:
+        """The versions still to resolve: the compacted base and every later change.
+
+        With ``days``, only their partitions are read.
+        """
         schema = self._schema()
-        log = self.lake.read_partitioned(self.changes_path, schema)
+        asked = F.lit(True) if days is None else F.col("event_date").isin(days)
+        log = self.lake.read_partitioned(self.changes_path, schema).where(asked)
         through = self.compacted_through()
         if not through:
             return log
         already = [(F.col("event_date") == F.lit(day)) & (F.col(BATCH) <= F.lit(n)) for day, n in through.items()]
         newer = log.where(~reduce(lambda a, b: a | b, already))
-        return self.lake.read_partitioned(self.base_path, schema).unionByName(newer)
+        return self.lake.read_partitioned(self.base_path, schema).where(asked).unionByName(newer)
 
-    def classified(self) -> DataFrame:
-        """The current outcome of every event: the latest version of each, as classified."""
-        return self.setup["dedup"](self.changes()).drop(BATCH)
+    def classified(self, days: list | None = None) -> DataFrame:
+        """The current outcome of every event: the latest version of each, as classified.
+
+        Versions are resolved within a delivery day, so ``days`` can be chosen first.
+        """
+        return self.setup["dedup"](self.changes(days)).drop(BATCH)
 
     def compact(self, days: list | None = None) -> None:
         """Fold the resolved rows of ``days`` (default: every day seen) into the base table.
@@ -124,8 +133,8 @@ class ContinuousCleansing:
             days = [r["event_date"] for r in changes.select("event_date").distinct().collect()]
         if not days:
             return
-        resolved = self.setup["dedup"](changes.where(F.col("event_date").isin(days)))
-        last = changes.where(F.col("event_date").isin(days)).groupBy("event_date").agg(F.max(BATCH).alias("__last"))
+        resolved = self.setup["dedup"](self.changes(days))
+        last = self.changes(days).groupBy("event_date").agg(F.max(BATCH).alias("__last"))
         # Stamp every compacted row of a day with the day's last batch so the stamp survives
         # even when the newest version of the day lost to an older one.
         stamped = resolved.drop(BATCH).join(last, "event_date").withColumnRenamed("__last", BATCH)
@@ -133,7 +142,10 @@ class ContinuousCleansing:
         stamped.select(*self._schema().fieldNames()).write.mode("overwrite").parquet(staging)
         staged = self.spark.read.parquet(staging)
         with_rows = {r["event_date"] for r in staged.select("event_date").distinct().collect()}
+        stamps = staged.groupBy("event_date").agg(F.max(BATCH).alias("through")).collect()
         self.lake.replace_days(staged, self.base_path, days, with_rows)
+        if stamps:
+            self.lake.append(self.spark.createDataFrame(stamps, COMPACTIONS_SCHEMA), self.lake.path("compactions", self.log))
 
     def accepted(self) -> DataFrame:
         table = self.classified()
@@ -169,8 +181,7 @@ class ContinuousCleansing:
             .parquet(self.changes_path)
         )
 
-        touched = self.classified().where(F.col("event_date").isin(days))
-        mart = self.setup["build_mart"](touched)
+        mart = self.setup["build_mart"](self.classified(days))
         staging = self.lake.path("_staging", self.setup["mart"], f"batch={batch_id}")
         mart.write.mode("overwrite").parquet(staging)
         staged = self.spark.read.parquet(staging)

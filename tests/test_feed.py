@@ -12,6 +12,7 @@ import io
 from pyspark.sql import functions as F
 
 from audience_analytics.sources import feed
+from audience_analytics.functions import csv_cells
 from audience_analytics.functions.csv_cells import split_cells
 from helpers import duckdb_rows
 
@@ -209,3 +210,24 @@ def test_schema_check_matches_a_python_check_of_the_whole_table(spark, sf001):
         expected.append((file_name, dataset, missing, moved, extra, bad, passes))
     got = [tuple(r) for r in queries.schema_contract_violations(spark, sf001).collect()]
     assert sorted(map(repr, got)) == sorted(map(repr, expected))
+
+
+def test_cells_around_lone_quotes_and_many_quoted_cells(spark):
+    # Made-up lines with quotes that are never closed.
+    many = ",".join(['"a,b"'] * 10_000)
+    lines = spark.createDataFrame([(0, 'a,"b,c'), (1, 'a,b"c,d'), (2, 'a,b,"'), (3, many), (4, '"x""y,z",,q'), (5, "")], "k int, line string")
+    cells = {r["k"]: r["cells"] for r in lines.select("k", csv_cells.split_cells(F.col("line")).alias("cells")).collect()}
+    assert cells[0] == ["a", '"b,c']
+    assert cells[1] == ["a", 'b"c', "d"]
+    assert cells[2] == ["a", "b", '"']
+    assert cells[3] == ["a,b"] * 10_000
+    assert cells[4] == ['x"y,z', None, "q"]
+    assert cells[5] == [None]
+
+
+def test_timestamps_in_other_offsets_do_not_parse(spark):
+    cells = ["2025-02-01T10:00:00Z", "2025-02-01T10:00:00+00:00", "2025-02-01T10:00:00+02:00"]
+    rows = spark.createDataFrame([(c,) for c in cells], "cell string")
+    parsed = [r[0] for r in rows.select(csv_cells.parse_timestamp(F.col("cell"))).collect()]
+    assert parsed[0] == parsed[1] is not None
+    assert parsed[2] is None

@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from audience_analytics.errors import LoadInterrupted, MasterDataError, MissingDeliveryError, QualityGateError
+from audience_analytics.operators import quality
 from audience_analytics.operators.quality import STAGE_COLUMNS
+from audience_analytics.plans.jobs import gated_report
 from audience_analytics.plans.lakehouse import MARTS, Lakehouse
 from audience_analytics.plans.loads import load_days
 from audience_analytics.sources.tables import EventLogs
@@ -196,3 +198,39 @@ def test_csv_export_is_sorted_with_header_and_utc_timestamps(spark, workdir):
 
 def test_stage_columns(spark, workdir):
     assert run(spark, workdir, [D3], export=False).stages.columns == STAGE_COLUMNS
+
+
+@pytest.mark.parametrize("stage", ["landing", "silver", "stages", "gold", "report"])
+def test_marts_agree_after_a_load_that_stopped_anywhere(spark, workdir, stage):
+    def stop(at):
+        if at == stage:
+            raise LoadInterrupted(at)
+
+    run(spark, workdir, [D1], export=False)
+    with pytest.raises(LoadInterrupted):
+        run(spark, workdir, [D2], export=False, on_stage=stop)
+    run(spark, workdir, [D3], export=False)
+    lake = Lakehouse(spark, workdir)
+    by_title = lake.read_mart("content_kpis").agg(F.sum("views")).first()[0]
+    by_customer = lake.read_mart("customer_profile").agg(F.sum("view_events")).first()[0]
+    assert by_title == by_customer == (2 if stage in ("landing", "silver") else 4)
+
+
+def test_full_reload_under_a_session_that_overwrites_dynamically(spark, workdir):
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        run(spark, workdir, [D1, D2], export=False)
+        run(spark, workdir, [D3], full_reload=True, export=False)
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert {r["event_date"] for r in Lakehouse(spark, workdir).read_silver("watch").collect()} == {D3}
+
+
+def test_a_failing_report_is_written_before_the_job_fails(spark, workdir):
+    stages = run(spark, workdir, [D1], export=False).stages
+    lake = Lakehouse(spark, workdir + "/report")
+    report = quality.quality_report(stages, {m: F.lit(0 if m == "search_trends" else 1) for m in MARTS}, "nightly")
+    with pytest.raises(QualityGateError):
+        gated_report(lake, report)
+    assert [(r["event_date"], r["status"]) for r in lake.read_reports().collect()] == [(D1, "FAIL")]
+    assert spark.read.json(lake.path("reports", "quality-json")).first()["status"] == "FAIL"

@@ -79,3 +79,10 @@ def test_compaction_changes_no_output(spark, tmp_path):
         left = sorted(map(repr, getattr(plain, name)().collect()))
         right = sorted(map(repr, getattr(compacted, name)().collect()))
         assert left == right, name
+
+
+def test_a_refresh_reads_only_the_touched_days(spark, tmp_path):
+    stream, _ = run_batches(spark, str(tmp_path))
+    plan = stream.classified([D1])._jdf.queryExecution().executedPlan().toString()
+    filters = [line for line in plan.splitlines() if "PartitionFilters" in line]
+    assert filters and all("event_date" in line.split("PartitionFilters")[1].split("]")[0] for line in filters)
