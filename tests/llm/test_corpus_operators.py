@@ -164,13 +164,13 @@ def test_neighbours_are_found_with_ties_and_bad_vectors(spark):
 
 def test_identifiers_and_revealing_terms(spark):
     texts = ["mail a.b@c.example.org or x@y.zz._q@d.e 😀 10.0.0.256 1.2.3.4.5.6.7.8", "card 4111 1111 1111 1111, 4111-1111-1111-1112", None, ""]
-    texts += [f"reach Zorbas at +1 (202) 555-0143 {k}" for k in range(3)] + ["plain words"] * 20 + ["9" * 50_000 + "@" * 2 + "a" * 50_000]
+    texts += ["reach Zorbas at +1 (202) 555-0143 now"] * 3 + ["plain words"] * 21 + ["9" * 50_000 + "@" * 2 + "a" * 50_000]
     found = by_id(privacy.find_personal_data(documents(spark, texts)).withColumn("clean", privacy.redacted(F.col("text"), F.col("spans"))))
     values = {k: [(privacy.KINDS[s["kind"]], (texts[k] or "")[s["start"] : s["end"]]) for s in r["spans"]] for k, r in found.items()}
     assert values[0] == [("email", "a.b@c.example.org"), ("email", "x@y.zz"), ("email", "._q@d.e"), ("ip", "1.2.3.4"), ("ip", "5.6.7.8")]
     assert values[1] == [("card", "4111 1111 1111 1111")]
     assert ("phone", "+1 (202) 555-0143") in values[4] and ("term", "Zorbas") in values[4]
-    assert found[4]["clean"] == "[TERM] [TERM] at [PHONE] 0"
+    assert found[4]["clean"] == "[TERM] [TERM] at [PHONE] [TERM]"
     assert all(values[k] == [] for k in (2, 3, 7, len(texts) - 1))
 
 
