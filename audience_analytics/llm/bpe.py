@@ -13,10 +13,10 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from heapq import heappop, heappush
-from itertools import chain
+from itertools import accumulate, chain
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -29,7 +29,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Encoded pieces that a worker remembers. Longer pieces are rare and encoded anew.
 CACHED_PIECES = 1_500_000
-CACHED_BYTES = 64
+CACHED_CHARS = 64
+# Text of pieces that are merged together, about.
+MERGED_BYTES = 1 << 16
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
@@ -39,7 +41,7 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
 
 
 class RankQueue:
-    """Positions ordered by rank, then by position.
+    """Positions filed under ranks, lowest rank first.
 
     ``words`` has one bit per rank, 256 to a word, set while the rank's bucket holds
     positions. ``summary`` has one bit per non-zero word.
@@ -52,29 +54,25 @@ class RankQueue:
         self.words = [0] * (ranks // 256 + 1)
         self.summary = 0
 
-    def push(self, rank: int, position: int) -> None:
+    def push(self, rank: int, positions: list[int]) -> None:
         if rank in self.buckets:
-            heappush(self.buckets[rank], position)
+            self.buckets[rank] += positions
         else:
-            self.buckets[rank] = [position]
+            self.buckets[rank] = positions
             word = rank >> 8
             self.words[word] |= 1 << (rank & 255)
             self.summary |= 1 << word
 
-    def pop(self) -> tuple[int, int]:
-        """The lowest rank and its leftmost position. Only while ``summary`` is not zero."""
+    def pop(self) -> tuple[int, list[int]]:
+        """The lowest rank and its positions in order. Only while ``summary`` is not zero."""
         word = (self.summary & -self.summary).bit_length() - 1
         bits = self.words[word]
         lowest = bits & -bits
         rank = (word << 8) + lowest.bit_length() - 1
-        bucket = self.buckets[rank]
-        if len(bucket) > 1:
-            return rank, heappop(bucket)
-        del self.buckets[rank]
         self.words[word] = bits = bits ^ lowest
         if not bits:
             self.summary ^= 1 << word
-        return rank, bucket[0]
+        return rank, sorted(self.buckets.pop(rank))
 
 
 class BytePairEncoding:
@@ -88,54 +86,86 @@ class BytePairEncoding:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.split = regex.compile(pattern).findall
         self.queue = RankQueue(max(ranks.values()) + 1)
+        self.pairs = np.full(1 << 16, -1)
+        for token, rank in ranks.items():
+            if len(token) == 2:
+                self.pairs[token[0] << 8 | token[1]] = rank
         self.cache: dict[str, tuple[int, ...]] = {}
 
-    def merge(self, piece: bytes) -> tuple[int, ...]:
-        """Token IDs of one piece, by merging its bytes in order of rank."""
-        rank_of = self.ranks.get
-        if (whole := rank_of(piece)) is not None:
-            return (whole,)
-        n = len(piece)
-        # Tokens form a linked list over their start positions; a start that was merged into
-        # its left neighbour has following[start] == 0.
-        following = list(range(1, n + 1))
-        preceding = list(range(-1, n))
-        queue = self.queue
-        for start in range(n - 1):
-            if (rank := rank_of(piece[start : start + 2])) is not None:
-                queue.push(rank, start)
-        while queue.summary:
-            rank, start = queue.pop()
-            middle = following[start]
-            if not middle or middle == n:
-                continue
-            end = following[middle]
-            if rank_of(piece[start:end]) != rank:
-                continue
-            following[start], following[middle], preceding[end] = end, 0, start
-            if end < n and (longer := rank_of(piece[start : following[end]])) is not None:
-                queue.push(longer, start)
-            if start and (longer := rank_of(piece[preceding[start] : end])) is not None:
-                queue.push(longer, preceding[start])
-        ids, start = [], 0
-        while start < n:
-            end = following[start]
-            ids.append(self.ranks[piece[start:end]])
+    def merge(self, pieces: list[bytes]) -> list[tuple[int, ...]]:
+        """Token IDs of each piece, by merging neighbours in order of rank.
+
+        The pieces lie side by side in one linked list, so one queue serves them all, but
+        nothing is merged across their ends.
+        """
+        rank_of, push = self.ranks.get, self.queue.push
+        text = b"".join(pieces)
+        edge = bytearray(len(text) + 1)
+        for end in accumulate(map(len, pieces), initial=0):
+            edge[end] = 1
+        # Tokens are linked by their starts; following[start] is 0 once a start was merged
+        # into its left neighbour.
+        following = list(range(1, len(text) + 1))
+        preceding = list(range(-1, len(text)))
+        letters = np.frombuffer(text, np.uint8).astype(np.int64)
+        ranks = self.pairs[letters[:-1] << 8 | letters[1:]]
+        ranks[np.frombuffer(edge, np.uint8)[1:-1] == 1] = -1
+        order = np.argsort(ranks, kind="stable")
+        order = order[np.searchsorted(ranks[order], 0) :]
+        for positions in np.split(order, np.flatnonzero(np.diff(ranks[order])) + 1):
+            if len(positions):
+                push(int(ranks[positions[0]]), positions.tolist())
+        while self.queue.summary:
+            rank, starts = self.queue.pop()
+            for at, start in enumerate(starts):
+                middle = following[start]
+                if not middle or edge[middle]:
+                    continue
+                end = following[middle]
+                if rank_of(text[start:end]) != rank:
+                    continue
+                following[start], following[middle], preceding[end] = end, 0, start
+                sooner = False
+                if not edge[end] and (longer := rank_of(text[start : following[end]])) is not None:
+                    push(longer, [start])
+                    sooner = longer < rank
+                if not edge[start] and (longer := rank_of(text[preceding[start] : end])) is not None:
+                    push(longer, [preceding[start]])
+                    sooner = sooner or longer < rank
+                if sooner:
+                    # The new pair comes before the rest of this rank.
+                    if at + 1 < len(starts):
+                        push(rank, starts[at + 1 :])
+                    break
+        merged, start = [], 0
+        for piece in pieces:
+            ids, stop = [], start + len(piece)
+            while start < stop:
+                end = following[start]
+                ids.append(self.ranks[text[start:end]])
+                start = end
+            merged.append(tuple(ids))
+        return merged
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        """Token IDs of each text; every match of the split pattern is encoded separately."""
+        split = [self.split(text) for text in texts]
+        if len(self.cache) >= CACHED_PIECES:
+            self.cache.clear()
+        known = self.cache
+        new = [piece for piece in set(chain.from_iterable(split)) if piece not in known]
+        long = {}
+        start = 0
+        while start < len(new):
+            end, size = start, 0
+            while end < len(new) and size < MERGED_BYTES:
+                size += len(new[end])
+                end += 1
+            for piece, ids in zip(new[start:end], self.merge([p.encode() for p in new[start:end]]), strict=True):
+                (known if len(piece) <= CACHED_CHARS else long)[piece] = ids
             start = end
-        return tuple(ids)
-
-    def _encode_piece(self, piece: str) -> tuple[int, ...]:
-        ids = self.merge(piece.encode())
-        if len(piece) <= CACHED_BYTES:
-            if len(self.cache) >= CACHED_PIECES:
-                self.cache.clear()
-            self.cache[piece] = ids
-        return ids
-
-    def encode(self, text: str) -> list[int]:
-        """Token IDs of a text; every match of the split pattern is encoded separately."""
-        known, encode = self.cache.get, self._encode_piece
-        return list(chain.from_iterable([known(piece) or encode(piece) for piece in self.split(text)]))
+        lookup = known.__getitem__ if not long else lambda piece: known.get(piece) or long[piece]
+        return [list(chain.from_iterable(map(lookup, pieces))) for pieces in split]
 
     def decode(self, ids: Iterable[int]) -> bytes:
         """The bytes that the tokens stand for."""
@@ -164,7 +194,7 @@ def encode_texts(
         bpe = encoding(ranks.value, pattern)
         for batch in batches:
             for rows in slices(batch):
-                ids = [bpe.encode(text) for text in rows.column(1).to_pylist()]
+                ids = bpe.encode(rows.column(1).to_pylist())
                 yield pa.record_batch([rows.column(0), pa.array(ids, pa.list_(pa.int32()))], ["id", "token_ids"])
 
     rows = docs.select(F.col(id_col).alias("id"), filled(F.col(text_col)).alias("text"))

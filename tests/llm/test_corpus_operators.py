@@ -77,10 +77,11 @@ def test_rank_queue_pops_lowest_rank_then_leftmost():
     rng, queue = random.Random(5), bpe.RankQueue(5000)
     entries = [(rng.randrange(5000), rng.randrange(50)) for _ in range(2000)]
     for entry in entries:
-        queue.push(*entry)
+        queue.push(entry[0], [entry[1]])
     popped = []
     while queue.summary:
-        popped.append(queue.pop())
+        rank, positions = queue.pop()
+        popped += [(rank, position) for position in positions]
     assert popped == sorted(entries)
 
 
