@@ -28,7 +28,7 @@ from audience_analytics.llm.text import filled, slices
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Encoded pieces that a worker remembers. Longer pieces are rare and encoded anew.
-CACHED_PIECES = 1_500_000
+CACHED_PIECES = 1_000_000
 CACHED_CHARS = 64
 # Text of pieces that are merged together, about.
 MERGED_BYTES = 1 << 16
@@ -153,7 +153,7 @@ class BytePairEncoding:
         if len(self.cache) >= CACHED_PIECES:
             self.cache.clear()
         known = self.cache
-        new = [piece for piece in set(chain.from_iterable(split)) if piece not in known]
+        new = list(set(chain.from_iterable(split)).difference(known))
         long = {}
         start = 0
         while start < len(new):
@@ -193,7 +193,7 @@ def encode_texts(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoding(ranks.value, pattern)
         for batch in batches:
-            for rows in slices(batch):
+            for rows in slices(batch, 2 << 20):
                 ids = bpe.encode(rows.column(1).to_pylist())
                 yield pa.record_batch([rows.column(0), pa.array(ids, pa.list_(pa.int32()))], ["id", "token_ids"])
 
@@ -213,7 +213,7 @@ def decode_tokens(encoded: DataFrame, ranks_path: str, id_col: str = "doc_id") -
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoding(ranks.value, SPLIT_PATTERN)
         for batch in batches:
-            for rows in slices(batch):
+            for rows in slices(batch, 2 << 20):
                 ids = [row or [] for row in rows.column(1).to_pylist()]
                 decoded = pa.array([bpe.decode(row) for row in ids], pa.binary())
                 yield pa.record_batch([rows.column(0), rows.column(1), decoded], ["id", "token_ids", "decoded"])

@@ -36,7 +36,7 @@ BLOCK_SETS = 1000
 class WordHashes(dict):
     """64-bit hashes of words, worked out once for each word that is remembered."""
 
-    most = 1_000_000
+    most = 300_000
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= self.most:

@@ -32,7 +32,7 @@ PREFIXES = range(3, 8)
 # Correlation within a class from which two voters count as repeating each other.
 REPEATED = 0.5
 # Words that a worker remembers with their terms.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 
 _WORDS = re.compile(r"\w+").findall
 
