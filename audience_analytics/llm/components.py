@@ -15,8 +15,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     label, so long chains shorten by half. Minima are taken per task before any shuffle, and
     each round's labels are written to shared storage. Rows with a null end are left out.
     """
-    whole = edges.where("a IS NOT NULL AND b IS NOT NULL").select("a", "b")
-    both = stored(whole.union(whole.select("b", "a")).distinct(), "edges")
+    whole = edges.where("a IS NOT NULL AND b IS NOT NULL")
+    # Both directions come from one evaluation of the edges: a second one may give other edges.
+    ends = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    both = stored(whole.select(ends.alias("edge")).select("edge.a", "edge.b").distinct(), "edges")
     labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("component")), "labels")
     while True:
         near = both.join(labels, F.col("b") == F.col("node")).groupBy("a").agg(F.min("component").alias("near"))

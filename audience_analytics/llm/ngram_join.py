@@ -8,9 +8,10 @@ Allowing for two shingles would take a number of subsets that grows with the squ
 size, more than comparing the sets costs; that sets the boundary.
 
 *Large sets* are dealt into blocks of shingles, more blocks than two similar sets can differ
-in, so two of them agree and each similar pair meets in the inverted list of a block. Sets
-that meet, directly or through others, form a family. Within a family, inverted lists of
-single shingles are scanned to count the overlap of each set with all others.
+in, so two of them agree and each similar pair meets in the inverted list of a block. Should
+those blocks be empty, the sets are dealt anew. Sets that meet, directly or through others,
+form a family. Within a family, inverted lists of single shingles are scanned to count the
+overlap of each set with all others.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,11 @@ from audience_analytics.llm.text import filled, slices
 # Sets of a family that one task compares with each other or with as many more.
 BLOCK_SETS = 1000
 
+# Sets of up to so many shingles are dealt into blocks again, up to so many times, while blocks
+# stay empty. For larger sets the shared shingles practically always fill a block that agrees.
+REDEALT_SIZE = 64
+DEALS = 8
+
 
 class WordHashes(dict):
     """64-bit hashes of words, worked out once for each word that is remembered."""
@@ -83,8 +90,9 @@ class Similarity:
     @property
     def small(self) -> int:
         """Largest size of a set whose similar sets all differ from it by one shingle."""
-        union = 2 / (1 - self.least)
-        return (int(union) - 1 if union.denominator == 1 else int(union)) - 1
+        # Similar sets that differ by two have a union of at least this size, and share all but two of it.
+        union = ceil(2 / (1 - self.least))
+        return union - 3
 
     def levels(self, size: int) -> list[tuple[int, int]]:
         """The two levels, with their numbers of blocks, at which a large set meets others.
@@ -104,14 +112,22 @@ class Similarity:
         return result
 
     def block_keys(self, hashes: np.ndarray) -> np.ndarray:
-        """A key for the content of each non-empty block of a large set, at both levels."""
+        """A key for the content of each non-empty block of a large set, at both levels.
+
+        At least two blocks agree in similar sets. If sets agree in empty blocks only, both
+        have two of those, and both are dealt again.
+        """
         keys = []
         for level, blocks in self.levels(len(hashes)):
-            block = (_mixed(hashes) % np.uint64(blocks)).astype(np.int64)
-            order = np.argsort(block, kind="stable")
-            starts = np.flatnonzero(np.diff(block[order], prepend=-1))
-            content = np.add.reduceat(hashes[order], starts)
-            keys.append(_mixed(content + _mixed((block[order][starts] + level * 1_000_003 + 1).astype(np.uint64))))
+            for deal in range(DEALS if len(hashes) <= REDEALT_SIZE else 1):
+                block = (_mixed(hashes + np.uint64(deal)) % np.uint64(blocks)).astype(np.int64)
+                order = np.argsort(block, kind="stable")
+                starts = np.flatnonzero(np.diff(block[order], prepend=-1))
+                content = np.add.reduceat(hashes[order], starts)
+                place = block[order][starts] + level * 1_000_003 + deal * 1_000_000_007 + 1
+                keys.append(_mixed(content + _mixed(place.astype(np.uint64))))
+                if blocks - len(starts) < 2:
+                    break
         return np.concatenate(keys)
 
 
@@ -176,8 +192,11 @@ def _family_links(members: DataFrame, similarity: Similarity, words: int) -> Dat
     )
 
     def link(group: pa.Table) -> pa.Table:
-        keys, part = group["set_key"].to_numpy(), group["part"].to_numpy()
-        sets = [shingles(text.as_py(), words) for text in group["text"]]
+        # Rows arrive in any order. In a fixed one, a task that runs again finds the same links.
+        order = np.argsort(group["set_key"].to_numpy())
+        keys, part = group["set_key"].to_numpy()[order], group["part"].to_numpy()[order]
+        found = [shingles(text.as_py(), words) for text in group["text"]]
+        sets = [found[k] for k in order]
         left, right = np.flatnonzero(part == part.min()), np.flatnonzero(part == part.max())
         joined = np.arange(len(keys))
         a, b = [], []

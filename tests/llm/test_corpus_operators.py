@@ -9,13 +9,16 @@ import hashlib
 import os
 import random
 from collections import defaultdict
+from fractions import Fraction
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from audience_analytics.llm import bpe, chat, html_blocks, html_text, mixing, neighbours, ngram_join, privacy, sharding, toxicity
+from audience_analytics.llm.components import connected_components
 from audience_analytics.llm.exact_dedup import exact_duplicates
 from audience_analytics.llm.page_layouts import make_layout
 
@@ -135,6 +138,37 @@ def test_near_copies_equal_brute_force(spark, similarity, percent, words):
     assert {k: (r["n_shingles"], r["component_id"]) for k, r in found.items()} == linked_by_brute_force(texts, percent, words)
 
 
+@pytest.mark.parametrize("similarity", ["0.8", "0.85", "0.9"])
+def test_all_similar_sets_meet(similarity):
+    """Sets of every size around the boundary between small and large, as different as they may be."""
+    share = ngram_join.Similarity(Fraction(similarity))
+    rng = np.random.default_rng(5)
+    for shared in range(2, 45):
+        for missing in range(12):
+            for more in range(missing, 12):
+                if not share.linked(shared, shared + missing, shared + more) or missing + more == 0:
+                    continue
+                for _ in range(20):
+                    values = rng.integers(0, 2**63, shared + missing + more).astype(np.uint64)
+                    smaller, larger = values[: shared + missing], np.delete(values, np.s_[shared : shared + missing])
+                    if len(smaller) <= share.small:
+                        assert (missing, more) == (0, 1)
+                    else:
+                        assert np.intersect1d(share.block_keys(smaller), share.block_keys(larger)).size
+
+
+def test_components_of_edges_that_change_when_read_again(spark):
+    def either_way(batches):
+        for batch in batches:
+            turned = np.frombuffer(os.urandom(batch.num_rows), np.uint8) % 2 == 0
+            a, b = batch["a"].to_numpy(), batch["b"].to_numpy()
+            yield pa.RecordBatch.from_arrays([np.where(turned, b, a), np.where(turned, a, b)], ["a", "b"])
+
+    chains = spark.range(400).where("id % 100 < 99").selectExpr("id AS a", "id + 1 AS b").mapInArrow(either_way, "a long, b long")
+    found = by_id(connected_components(chains), "node")
+    assert {node: r["component"] for node, r in found.items()} == {node: node // 100 * 100 for node in range(400)}
+
+
 # -- nearest neighbours ----------------------------------------------------------------------
 
 
