@@ -190,8 +190,12 @@ class Lakehouse:
 
         Days with rows are replaced by one dynamic-overwrite write; requested days without
         rows are overwritten with an empty partition. With ``only_these_days`` the whole
-        table is replaced, so that it holds exactly ``days``.
+        table is replaced, so that it holds exactly ``days``. Rows of several days are first
+        gathered by day, in partitions of the advisory size: a day gets as many files as its
+        bytes need, not one from every task.
         """
+        if len(days) > 1:
+            df = df.hint("rebalance", F.col("event_date"))
         # Stated in both cases, since the session may set either mode as its default.
         overwrite = "static" if only_these_days else "dynamic"
         df.write.partitionBy("event_date").mode("overwrite").option("partitionOverwriteMode", overwrite).parquet(path)

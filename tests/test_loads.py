@@ -76,6 +76,13 @@ def test_backfill_equals_daily_loads(spark, tmp_path):
     assert table_rows(Lakehouse(spark, daily)) == table_rows(Lakehouse(spark, backfill))
 
 
+def test_several_days_are_written_as_one_small_file_each(spark, workdir):
+    rows = spark.range(0, 4000, 1, 8).select("id", F.date_add(F.lit(D1), (F.col("id") % 3).cast("int")).alias("event_date"))
+    Lakehouse(spark, workdir).replace_days(rows, f"{workdir}/table", [D1, D2, D3], {D1, D2, D3})
+    assert [len(glob.glob(f"{workdir}/table/event_date={day}/*.parquet")) for day in (D1, D2, D3)] == [1, 1, 1]
+    assert spark.read.parquet(f"{workdir}/table").count() == 4000
+
+
 def test_days_rewritten_by_a_stopped_load_are_recomputed_in_gold(spark, tmp_path):
     clean, stopped = str(tmp_path / "clean"), str(tmp_path / "stopped")
     run(spark, clean, [D1, D2, D3], export=False)
