@@ -1,10 +1,10 @@
 """Finding personal data, and the terms around it that would give it away.
 
 Four kinds of identifiers are found by pattern. Removing them is not always enough: a name
-or place that stands beside the same phone number wherever it occurs still reveals it. From
-co-occurrence over the whole corpus, each term near an identifier gets a disclosure: the
-share of the identifier's information content that seeing the term provides. Terms above a
-threshold are marked too, and ``redacted`` replaces both.
+or place that occurs in hardly any document but those with a phone number still reveals it.
+From co-occurrence in whole documents, each term that shares one with an identifier gets a
+disclosure: the share of the identifier's information content that seeing the term provides.
+Terms above a threshold are marked wherever they occur, and ``redacted`` replaces both.
 """
 
 from __future__ import annotations
@@ -28,11 +28,8 @@ KINDS = [*PATTERNS, "term"]
 # A text without this string has no match, which is quicker to see.
 NEEDED = {"email": "@", "ip": ".", "phone": "+"}
 
-TERM = r"\p{L}{3,}+"
-# Characters on either side of an identifier in which terms are looked for.
-CONTEXT_CHARS = 60
-# Documents in which a term must accompany an identifier to count as evidence.
-SUPPORT = 3
+# A run of letters and combining marks.
+TERM = r"[\p{L}\p{M}]++"
 # Share of an identifier's information content from which a term reveals it.
 DISCLOSURE = 0.8
 
@@ -56,9 +53,9 @@ def prefix_sums(values: Column) -> Column:
     return F.when(F.size(values) > 0, F.flatten(before)).otherwise(F.array().cast("array<int>"))
 
 
-def located(text: Column, pattern: str) -> Column:
+def located(text: Column, pattern: Column) -> Column:
     """All matches of a pattern as (start, end, value), in code points, end exclusive."""
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    values = F.regexp_extract_all(text, pattern, F.lit(0))
     gaps = F.transform(F.split(text, pattern, -1), F.char_length)
     steps = F.zip_with(F.slice(gaps, F.lit(1), F.size(values)), values, lambda gap, value: gap + F.char_length(value))
     ends = F.zip_with(prefix_sums(steps), steps, lambda before, step: before + step)
@@ -92,28 +89,39 @@ def is_valid(kind: str, value: Column) -> Column:
 
 def identifiers(text: Column, kind: str) -> Column:
     """Valid identifiers of a kind as (kind, start, end, value), where kind is its position."""
-    found = F.filter(located(text, PATTERNS[kind]), lambda match: is_valid(kind, match["value"]))
+    found = F.filter(located(text, F.lit(PATTERNS[kind])), lambda match: is_valid(kind, match["value"]))
     marked = F.transform(found, lambda m: F.struct(F.lit(KINDS.index(kind)).alias("kind"), m["start"], m["end"], m["value"]))
     none = F.array().cast("array<struct<kind:int,start:int,end:int,value:string>>")
     return F.when(text.contains(NEEDED.get(kind, "")) & text.rlike(PATTERNS[kind]), marked).otherwise(none)
 
 
-def context_terms(text: Column, span: Column) -> Column:
-    """Whole terms near a span as (start, end, value), lower-cased, on both sides of it."""
+def revealing_terms(texts: DataFrame) -> DataFrame:
+    """The distinct terms, in lower case, that reveal an identifier of (key, text, found) rows.
 
-    def side(first: Column, last: Column) -> Column:
-        part = F.substring(text, first + 1, last - first)
-        # A term that touches the edge of the window may go on beyond it.
-        whole = F.filter(
-            located(part, TERM),
-            lambda t: ((t["start"] > 0) | (first == 0) | (first == span["end"]))
-            & ((t["end"] < last - first) | (last == F.char_length(text)) | (last == span["start"])),
-        )
-        return F.transform(whole, lambda t: F.struct((t["start"] + first).alias("start"), (t["end"] + first).alias("end"), F.lower(t["value"]).alias("term")))
-
-    left = side(F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)), span["start"])
-    right = side(span["end"], F.least(span["end"] + CONTEXT_CHARS, F.char_length(text)))
-    return F.concat(left, right)
+    One more document than counted is taken to hold the term without the identifier, so that
+    a rare term needs a large corpus to be evidence.
+    """
+    words = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)), F.lower))
+    entities = F.array_distinct(F.transform("found", lambda span: F.concat_ws(":", span["kind"], span["value"])))
+    holders = stored(texts.where(F.size("found") > 0).select("key", entities.alias("entities"), words.alias("words")), "texts-with-identifiers")
+    # Identifiers that occur in the same texts are revealed by the same terms, and count as one.
+    places = holders.select("key", F.explode("entities").alias("entity")).groupBy("entity", "key").agg(F.count(F.lit(1)).alias("copies"))
+    entity_docs = places.groupBy("entity").agg(
+        F.struct(F.sum("copies").alias("docs"), F.min("key"), F.sum(F.xxhash64("key").cast("decimal(20,0)"))).alias("occurring")
+    )
+    occurring = places.join(entity_docs, "entity").select("key", "occurring").distinct()
+    pairs = (
+        holders.join(occurring, "key")
+        .select("occurring", F.explode("words").alias("term"))
+        .groupBy("occurring", "term")
+        .agg(F.count(F.lit(1)).alias("pair_docs"))
+    )
+    term_docs = texts.select(F.explode(words).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("term_docs"))
+    total = texts.agg(F.count(F.lit(1)).alias("docs"))
+    information = F.log(F.col("docs") / F.col("occurring.docs"))
+    gained = information + F.log(F.col("pair_docs") / (F.col("term_docs") + 1))
+    revealing = pairs.join(term_docs, "term").join(F.broadcast(total)).where(gained >= information * DISCLOSURE)
+    return revealing.select("term").distinct()
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -121,59 +129,35 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Returns ``<id_col>``, ``text`` and ``spans``, an array of (kind, start, end) ordered by kind
     (position in ``KINDS``) and start, in code points with the end exclusive. Null and empty
-    texts have no spans. Rows that repeat an ID share the terms found in any of them; every
+    texts have no spans. IDs may be null or repeated, as spans follow from the text alone; every
     input row gives one row; other columns are ignored; an empty table gives an empty result.
 
-    Document counts of terms cover the whole corpus; each task sends one row per distinct
-    term. Terms are only marked beside identifiers that occur in ``SUPPORT`` documents.
+    A term that reveals an identifier anywhere is marked in all texts, except within an
+    identifier. Document counts cover the whole corpus; each task sends one row per distinct term.
     """
     texts = docs.select(F.col(id_col).alias("id"), filled(F.col(text_col)).alias("text"))
-    found = texts.select("id", "text", *[identifiers(F.col("text"), kind).alias(kind) for kind in PATTERNS])
-    found = found.select("id", "text", F.concat(*PATTERNS).alias("found"))
-
-    def overlaps(term: Column) -> Column:
-        return F.exists("found", lambda span: (span["start"] < term["end"]) & (term["start"] < span["end"]))
-
-    mentions = found.where(F.size("found") > 0).select("id", "text", "found", F.explode("found").alias("span"))
-    near = F.filter(context_terms(F.col("text"), F.col("span")), lambda term: ~overlaps(term))
-    beside = stored(
-        mentions.select("id", F.concat_ws(":", "span.kind", "span.value").alias("entity"), near.alias("near"))
-        .select("id", "entity", F.explode_outer("near").alias("term"))
-        .select("id", "entity", "term.*"),
-        "terms-beside-identifiers",
-    )
-    entities = beside.select("entity", "id").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("entity_docs"))
-    pairs = (
-        beside.where("term IS NOT NULL")
-        .select("entity", "term", "id")
-        .distinct()
-        .groupBy("entity", "term")
-        .agg(F.count(F.lit(1)).alias("pair_docs"))
-        .where(F.col("pair_docs") >= SUPPORT)
-    )
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
-    term_docs = texts.select(F.explode(words).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("term_docs"))
-    total = texts.agg(F.count(F.lit(1)).alias("docs"))
-    information = F.log(F.col("docs") / F.col("entity_docs"))
-    gained = F.log(F.col("docs") * F.col("pair_docs") / (F.col("entity_docs") * F.col("term_docs")))
-    revealing = (
-        pairs.join(entities, "entity")
-        .join(term_docs, "term")
-        .join(F.broadcast(total))
-        .where((information > 0) & (gained >= information * DISCLOSURE))
-        .select("entity", "term")
-    )
-    span = F.struct(F.lit(KINDS.index("term")).alias("kind"), "start", "end")
+    found = F.concat(*[identifiers(F.col("text"), kind) for kind in PATTERNS])
+    texts = texts.select("id", "text", F.unhex(F.md5("text")).alias("key"), found.alias("found"))
+    revealing = stored(revealing_terms(texts), "revealing-terms")
+    words = F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)))
     terms = (
-        beside.join(revealing, ["entity", "term"])
-        .groupBy(F.col("id").alias("term_id"))
-        .agg(F.sort_array(F.collect_set(span)).alias("terms"))
+        texts.select("key", F.explode(words).alias("word"))
+        .join(revealing, F.lower("word") == F.col("term"))
+        .groupBy(F.col("key").alias("term_key"))
+        .agg(F.array_sort(F.collect_set("word")).alias("words"))
     )
+    # Finding only the revealing words of a text is much quicker than placing all its words.
+    whole = F.concat(F.lit(r"(?<![\p{L}\p{M}])(?:"), F.array_join("words", "|"), F.lit(r")(?![\p{L}\p{M}])"))
+    kind = F.lit(KINDS.index("term")).alias("kind")
+
+    def apart(term: Column) -> Column:
+        return ~F.exists("found", lambda span: (span["start"] < term["end"]) & (term["start"] < span["end"]))
+
     base = F.transform("found", lambda s: F.struct(s["kind"], s["start"], s["end"]))
-    rows = found.select("id", "text", base.alias("base"))
     none = F.array().cast("array<struct<kind:int,start:int,end:int>>")
-    return rows.join(terms, F.col("id").eqNullSafe(F.col("term_id")), "left").select(
-        F.col("id").alias(id_col), "text", F.concat("base", F.coalesce("terms", none)).alias("spans")
+    marked = F.transform(F.filter(located(F.col("text"), whole), apart), lambda t: F.struct(kind, t["start"], t["end"]))
+    return texts.join(terms, F.col("key") == F.col("term_key"), "left").select(
+        F.col("id").alias(id_col), "text", F.concat(base, F.when(F.col("words").isNotNull(), marked).otherwise(none)).alias("spans")
     )
 
 

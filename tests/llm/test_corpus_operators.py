@@ -205,10 +205,20 @@ def test_identifiers_and_revealing_terms(spark):
     assert values[0] == [("email", "a.b@c.example.org"), ("email", "x@y.zz"), ("email", "._q@d.e"), ("ip", "1.2.3.4"), ("ip", "5.6.7.8")]
     assert values[1] == [("card", "4111 1111 1111 1111")]
     assert ("phone", "+1 (202) 555-0143") in values[4] and ("term", "Zorbas") in values[4]
-    assert found[4]["clean"] == "[TERM] [TERM] at [PHONE] [TERM]"
+    assert found[4]["clean"] == "[TERM] [TERM] [TERM] [PHONE] [TERM]"
     assert all(values[k] == [] for k in (2, 3, 7, len(texts) - 1))
 
 
+def test_revealing_terms_are_marked_in_all_texts(spark):
+    """An identifier of a single document counts, and distance and length of a name do not matter."""
+    filler = "plain words " * 30
+    texts = [f"Zorbas {filler}mail q@example.org {filler}and 王芳, ZORBAS", "only zorbas here", "only words here"] + [filler + "mail and only here"] * 300
+    docs = documents(spark, texts).withColumn("doc_id", F.when(F.col("doc_id") > 1, F.col("doc_id")))
+    found = privacy.find_personal_data(docs).collect()
+    marked = sorted([r["text"][s["start"] : s["end"]] for s in r["spans"]] for r in found if r["spans"])
+    assert marked == [["q@example.org", "Zorbas", "王芳", "ZORBAS"], ["zorbas"]] and len(found) == len(texts)
+
+
 def test_running_sums_over_long_arrays(spark):
     sizes = [0, 1, 255, 256, 257, 1000]
     rows = spark.createDataFrame([([k % 7 for k in range(n)],) for n in sizes], "a array<int>")
