@@ -11,9 +11,11 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meter nobr q rp rt ruby "
     "s samp small span strike strong sub sup time tt u var wbr".split()
 )
-# Elements without content of their own, and elements whose content is never text of the page.
+# Elements without content of their own, and elements whose content is code and not markup.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = frozenset("script style noscript template svg math iframe object canvas textarea select".split())
+RAW = frozenset({"script", "style"})
+# Elements whose own parts stand in a line of text and may close themselves.
+DRAWN = frozenset({"math", "svg"})
 # An opening tag of the first kind ends an open element of the second kind.
 CLOSED_BY = {"li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
 ENDS_PARAGRAPH = frozenset(
@@ -47,7 +49,7 @@ def leaf_blocks(html: str) -> list[Block]:
     """Blocks of text in page order, with character references decoded and white space joined.
 
     Unclosed and crossing tags are repaired roughly as browsers do. Comments and the content
-    of scripts, styles and controls are left out; blocks without text do not appear.
+    of scripts and styles are left out; blocks without text do not appear.
     """
     blocks: list[Block] = []
     stack: list[tuple[str, frozenset[str]]] = []
@@ -80,23 +82,24 @@ def leaf_blocks(html: str) -> list[Block]:
                     linked += len(piece)
             continue
         tag = tag.lower()
-        if tag in HIDDEN:
+        if tag in RAW:
             if not token["end"] and not token["attributes"].endswith("/"):
                 end = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(html, at)
                 at = end.end() if end else len(html)
             pieces.append(" ")
             continue
-        block = tag not in INLINE
+        drawn = tag in DRAWN or (not path.isdisjoint(DRAWN) and tag not in ENDS_PARAGRAPH and tag not in CLOSED_BY)
+        block = tag not in INLINE and not drawn
         if block:
             flush()
-        elif tag == "br":
+        elif drawn or tag == "br":
             pieces.append(" ")
         if token["end"]:
             for depth in range(len(stack) - 1, -1, -1):
                 if stack[depth][0] == tag:
                     close_to(depth)
                     break
-                if not block and stack[depth][0] not in INLINE:
+                if not block and not drawn and stack[depth][0] not in INLINE:
                     break
             continue
         ended = CLOSED_BY.get(tag, frozenset()) | ({"p"} if tag in ENDS_PARAGRAPH else frozenset())
@@ -106,7 +109,7 @@ def leaf_blocks(html: str) -> list[Block]:
                 break
             if stack[depth][0] not in INLINE:
                 break
-        if tag not in VOID:
+        if tag not in VOID and not (drawn and token["attributes"].endswith("/")):
             path = path | _element_names(tag, token["attributes"])
             stack.append((tag, path))
     flush()

@@ -275,6 +275,13 @@ def test_blocks_of_untidy_html():
     assert [b.text for b in html_blocks.leaf_blocks(html)] == ["One &two three", "Four", "a", "b", "5 < 6"]
 
 
+def test_blocks_keep_formulas_and_fallback_text():
+    html = "<article><p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds<noscript>Shown plain</noscript><p>A <svg><path d='z'/></svg> B<object>Instead<p>After<svg><g><p>Last</article>"
+    blocks = html_blocks.leaf_blocks(html)
+    assert [b.text for b in blocks] == ["So x = 2 holds", "Shown plain", "A B", "Instead", "After", "Last"]
+    assert all("article" in b.path for b in blocks) and "noscript" in blocks[1].path and "svg" not in blocks[3].path
+
+
 def test_labeller_on_layouts_it_has_not_seen(spark):
     texts = word_texts(200, seed=8)
     labeller = html_text.train_labeller(texts, layouts=2000)
