@@ -1,9 +1,9 @@
-"""Toxicity scores by weak supervision.
+"""Toxicity scores learned from marked texts, with a model that smooths the marks.
 
 Voters are terms: whole words and beginnings of words that are over-represented in texts
-marked toxic. A generative model of their votes estimates, without the marks, how often each
-voter fires in toxic and in clean texts and how strongly voters repeat each other, and
-gives every text a probability of being toxic. A linear classifier trained on these
+marked toxic. A generative model of their votes estimates how often each voter fires in toxic
+and in clean texts and how strongly voters repeat each other, and gives every text a
+probability of being toxic. The marks count for half of what it believes about a text. A linear classifier trained on these
 probabilities over a larger set of terms then scores all documents.
 
 Fitting uses a bounded sample of labelled rows. Scoring reads every whole text in place.
