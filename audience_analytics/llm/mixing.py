@@ -113,11 +113,12 @@ def mix_sources(
     text_col: str = "text",
     source_col: str = "source",
     size: Column | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Decide how often each document is taken so that sources reach their target sizes.
 
     Returns ``<id_col>``, ``size`` (words, unless another measure is given), ``source_size``,
-    ``target`` (both of the document's source) and ``times``. Null texts have size 0; null
+    ``target`` (both of the document's source), ``times`` and the columns named in ``keep``. Null texts have size 0; null
     sources form one source, the last; a source without words has target 0 and is taken 0
     times. Repeated rows and IDs are decided one by one. An empty table gives an empty result.
 
@@ -130,6 +131,7 @@ def mix_sources(
         F.col(id_col).alias("id"),
         F.col(source_col).alias("source"),
         (word_count(F.col(text_col)) if size is None else size).cast("long").alias("size"),
+        *keep,
     )
     rows = stored(measured, "document-sizes")
     sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("source_rows"))
@@ -168,6 +170,7 @@ def mix_sources(
             "source_size",
             "target",
             (F.col("every") + F.round("chance")).cast("long").alias("times"),
+            *keep,
         )
     )
 

@@ -27,22 +27,38 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return score_toxicity(docs, model, keep=docs.columns).where(F.col("toxicity") < TOXIC_SCORE).select(*docs.columns)
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a stored ``row_key``, as IDs may be null or repeated."""
+    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+
+
+def first_of_each(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The row of smallest ID in each group of (row_key, group); a null ID comes last."""
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    members = rows.select("row_key", "doc_id").join(groups, "row_key")
+    first = members.groupBy("group").agg(F.min(order).alias("first")).select("first.row_key")
+    return rows.join(first, "row_key", "left_semi").drop("row_key")
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of equal texts, the one of smallest ID."""
-    kept = exact_duplicates(docs, keep="smallest").where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    rows = keyed(docs)
+    groups = exact_duplicates(rows, id_col="row_key").select("row_key", F.col("keep_id").alias("group"))
+    return first_of_each(rows, groups).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group linked by four fifths of their five-word shingles."""
-    linked = link_near_copies(docs, similarity="0.8", words=5)
-    return docs.join(linked.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    rows = keyed(docs)
+    linked = link_near_copies(rows, similarity="0.8", words=5, id_col="row_key")
+    return first_of_each(rows, linked.select("row_key", F.col("component_id").alias("group"))).select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Take each document as often as the source weights ask for, as repeated rows."""
-    times = mix_sources(docs, weights=(5, 2, 1), most_repeats=3).where("times > 0").select("doc_id", "times")
-    repeated = docs.join(times, "doc_id").withColumn("times", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))))
+    rows = keyed(docs)
+    times = mix_sources(rows, weights=(5, 2, 1), most_repeats=3, keep=["row_key"]).where("times > 0").select("row_key", "times")
+    repeated = rows.join(times, "row_key").withColumn("times", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))))
     return repeated.select(*docs.columns)
 
 

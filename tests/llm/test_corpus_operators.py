@@ -17,6 +17,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from audience_analytics.llm import bpe, chat, html_blocks, html_text, mixing, neighbours, ngram_join, privacy, sharding, toxicity
 from audience_analytics.llm.components import connected_components
 from audience_analytics.llm.exact_dedup import exact_duplicates
@@ -331,3 +332,17 @@ def test_toxic_texts_are_told_apart_on_held_out_rows(spark):
     assert scores[900] == scores[901] < 0.5
     nothing = toxicity.fit_toxicity(docs, labels.limit(0), usable=F.lit(True))
     assert toxicity.score_toxicity(docs.limit(1), nothing).first()["toxicity"] < 0.01
+
+
+# -- stages in a row -------------------------------------------------------------------------
+
+
+def test_stages_keep_documents_with_null_and_repeated_ids(spark):
+    texts = word_texts(6, seed=11, words=60)
+    rows = [(None, texts[0]), (None, texts[1]), (4, texts[2]), (4, texts[3]), (4, texts[3]), (None, texts[4]), (9, texts[4]), (2, texts[5])]
+    docs = spark.createDataFrame([(k, t, "one") for k, t in rows], "doc_id long, text string, source string")
+    expected = sorted([(str(k), t) for k, t in rows[:4] + rows[6:]])
+    for stage in (corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies):
+        assert sorted((str(r["doc_id"]), r["text"]) for r in stage(spark, docs, "").collect()) == expected
+    unique = corpus_pipeline.drop_copies(spark, docs, "")
+    assert sorted((str(r["doc_id"]), r["text"]) for r in corpus_pipeline.mix(spark, unique, "").collect()) == expected
