@@ -11,7 +11,7 @@ buckets and are skipped when they come up.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate, chain
 from pathlib import Path
@@ -22,14 +22,12 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from audience_analytics.llm.piece_table import PieceTable, joined_bytes
 from audience_analytics.llm.text import filled, slices
 
 # The split pattern published with the byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Encoded pieces that a worker remembers. Longer pieces are rare and encoded anew.
-CACHED_PIECES = 1_000_000
-CACHED_CHARS = 64
 # Text of pieces that are merged together, about.
 MERGED_BYTES = 1 << 16
 
@@ -83,17 +81,18 @@ class BytePairEncoding:
         if missing:
             raise ValueError(f"the ranks lack {len(missing)} of the 256 single bytes")
         self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()}
+        named = {rank: token for token, rank in ranks.items()}
+        self.tokens = pa.array([named.get(rank) for rank in range(max(named) + 1)], pa.binary())
         self.split = regex.compile(pattern).findall
         self.queue = RankQueue(max(ranks.values()) + 1)
         self.pairs = np.full(1 << 16, -1)
         for token, rank in ranks.items():
             if len(token) == 2:
                 self.pairs[token[0] << 8 | token[1]] = rank
-        self.cache: dict[str, tuple[int, ...]] = {}
+        self.table = PieceTable(self.merge_all)
 
-    def merge(self, pieces: list[bytes]) -> list[tuple[int, ...]]:
-        """Token IDs of each piece, by merging neighbours in order of rank.
+    def merge(self, pieces: list[bytes]) -> tuple[list[int], np.ndarray]:
+        """Token IDs of the pieces end to end, and their numbers, by merging neighbours in order of rank.
 
         The pieces lie side by side in one linked list, so one queue serves them all, but
         nothing is merged across their ends.
@@ -137,39 +136,26 @@ class BytePairEncoding:
                     if at + 1 < len(starts):
                         push(rank, starts[at + 1 :])
                     break
-        merged, start = [], 0
-        for piece in pieces:
-            ids, stop = [], start + len(piece)
-            while start < stop:
-                end = following[start]
-                ids.append(self.ranks[text[start:end]])
-                start = end
-            merged.append(tuple(ids))
-        return merged
-
-    def encode(self, texts: list[str]) -> list[list[int]]:
+        starts = [start for start, end in enumerate(following) if end]
+        ids = [self.ranks[text[start : following[start]]] for start in starts]
+        ends = np.searchsorted(starts, np.cumsum([0, *map(len, pieces)]))
+        return ids, np.diff(ends)
+
+    def merge_all(self, pieces: list[str]) -> tuple[list[int], np.ndarray]:
+        """Token IDs of pieces end to end, and their numbers, a queue's worth of text at a time."""
+        encoded = [piece.encode() for piece in pieces]
+        runs = np.cumsum([0, *map(len, encoded)]) // MERGED_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(runs[:-1])) + 1), len(encoded)]
+        merged = [self.merge(encoded[start:end]) for start, end in zip(cuts, cuts[1:])]
+        return list(chain.from_iterable(ids for ids, _ in merged)), np.concatenate([counts for _, counts in merged])
+
+    def encode(self, texts: list[str]) -> pa.ListArray:
         """Token IDs of each text; every match of the split pattern is encoded separately."""
-        split = [self.split(text) for text in texts]
-        if len(self.cache) >= CACHED_PIECES:
-            self.cache.clear()
-        known = self.cache
-        new = list(set(chain.from_iterable(split)).difference(known))
-        long = {}
-        start = 0
-        while start < len(new):
-            end, size = start, 0
-            while end < len(new) and size < MERGED_BYTES:
-                size += len(new[end])
-                end += 1
-            for piece, ids in zip(new[start:end], self.merge([p.encode() for p in new[start:end]]), strict=True):
-                (known if len(piece) <= CACHED_CHARS else long)[piece] = ids
-            start = end
-        lookup = known.__getitem__ if not long else lambda piece: known.get(piece) or long[piece]
-        return [list(chain.from_iterable(map(lookup, pieces))) for pieces in split]
-
-    def decode(self, ids: Iterable[int]) -> bytes:
-        """The bytes that the tokens stand for."""
-        return b"".join(map(self.tokens.__getitem__, ids))
+        return self.table.token_lists([self.split(text) for text in texts])
+
+    def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
+        """The bytes that the tokens of each list stand for."""
+        return joined_bytes(self.tokens, ids)
 
 
 @lru_cache(maxsize=1)
@@ -179,34 +165,43 @@ def encoding(ranks: bytes, pattern: str) -> BytePairEncoding:
 
 
 def encode_texts(
-    docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text", pattern: str = SPLIT_PATTERN
+    docs: DataFrame,
+    ranks_path: str,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    pattern: str = SPLIT_PATTERN,
+    decode: bool = False,
 ) -> DataFrame:
     """Encode the whole text of every row.
 
-    Returns ``<id_col>`` and ``token_ids`` (array of int). Null and empty texts give an empty
-    array; every input row, repeated ones included, gives one output row; other columns are
-    ignored. The driver reads the ranks file (about a megabyte, whatever the data) and
-    broadcasts it. Rows are encoded in place, without a shuffle.
+    Returns ``<id_col>`` and ``token_ids`` (array of int), and with ``decode`` also ``decoded``,
+    the bytes that the IDs decode to. Null and empty texts give an empty array; every input
+    row, repeated ones included, gives one output row; other columns are ignored; an empty
+    table gives an empty result. The driver reads the ranks file (about a megabyte, whatever
+    the data) and broadcasts it. Rows are encoded in place, without a shuffle.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(Path(ranks_path).read_bytes())
+    names = ["id", "token_ids", "decoded"] if decode else ["id", "token_ids"]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoding(ranks.value, pattern)
         for batch in batches:
             for rows in slices(batch, 2 << 20):
                 ids = bpe.encode(rows.column(1).to_pylist())
-                yield pa.record_batch([rows.column(0), pa.array(ids, pa.list_(pa.int32()))], ["id", "token_ids"])
+                yield pa.record_batch([rows.column(0), ids, *([bpe.decode(ids)] if decode else [])], names)
 
     rows = docs.select(F.col(id_col).alias("id"), filled(F.col(text_col)).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(encode, f"id {kind}, token_ids array<int>").withColumnRenamed("id", id_col)
+    schema = f"id {kind}, token_ids array<int>" + (", decoded binary" if decode else "")
+    return rows.mapInArrow(encode, schema).withColumnRenamed("id", id_col)
 
 
 def decode_tokens(encoded: DataFrame, ranks_path: str, id_col: str = "doc_id") -> DataFrame:
     """Decode ``token_ids`` back to bytes.
 
-    Returns ``<id_col>``, ``token_ids`` and ``decoded`` (binary). Null or empty arrays decode to no bytes. An ID outside the
-    vocabulary fails the job.
+    Returns ``<id_col>``, ``token_ids`` (empty where null) and ``decoded`` (binary). Empty arrays
+    decode to no bytes, an empty table gives an empty result. An ID outside the vocabulary
+    fails the job.
     """
     ranks = encoded.sparkSession.sparkContext.broadcast(Path(ranks_path).read_bytes())
 
@@ -214,10 +209,8 @@ def decode_tokens(encoded: DataFrame, ranks_path: str, id_col: str = "doc_id") -
         bpe = encoding(ranks.value, SPLIT_PATTERN)
         for batch in batches:
             for rows in slices(batch, 2 << 20):
-                ids = [row or [] for row in rows.column(1).to_pylist()]
-                decoded = pa.array([bpe.decode(row) for row in ids], pa.binary())
-                yield pa.record_batch([rows.column(0), rows.column(1), decoded], ["id", "token_ids", "decoded"])
+                yield pa.record_batch([rows.column(0), rows.column(1), bpe.decode(rows.column(1))], ["id", "token_ids", "decoded"])
 
-    rows = encoded.select(F.col(id_col).alias("id"), "token_ids")
+    rows = encoded.select(F.col(id_col).alias("id"), F.coalesce("token_ids", F.array().cast("array<int>")).alias("token_ids"))
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(decode, f"id {kind}, token_ids array<int>, decoded binary").withColumnRenamed("id", id_col)

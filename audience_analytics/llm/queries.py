@@ -11,10 +11,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from audience_analytics.llm import bpe, exact_dedup, html_text, mixing, neighbours, ngram_join, privacy, sharding, toxicity
+from audience_analytics.llm import alignment, bpe, exact_dedup, html_text, mixing, neighbours, ngram_join, privacy, sentence_pieces, sharding, toxicity, vector_codes
 from audience_analytics.sources.tables import read_table
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
+BYTE_LEVEL_FILE = "byte_bpe_50k.json"
+PIECES_FILE = "piece_bpe_32k.model"
 
 
 def bpe_digests(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -24,9 +26,39 @@ def bpe_digests(spark: SparkSession, root: str, tokenizer_dir: str | None = None
     ``tokenizer_dir`` holds the rank file and defaults to the variable TOKENIZER_DIR.
     """
     ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE)
-    decoded = bpe.decode_tokens(bpe.encode_texts(read_table(spark, root, "documents"), ranks), ranks)
+    return token_digests(bpe.encode_texts(read_table(spark, root, "documents"), ranks, decode=True))
+
+
+def sentence_piece_digests(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """As ``bpe_digests``, for the SentencePiece model in the folder of tokenizers."""
+    model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECES_FILE)
+    return token_digests(sentence_pieces.encode_pieces(read_table(spark, root, "documents"), model, decode=True))
+
+
+def token_alignment(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level vocabulary and of a SentencePiece model line up in each document.
+
+    Columns ending in ``a`` are of the byte-level vocabulary. ``groups_sha256`` is the digest of the
+    aligned groups of token IDs, empty where a document has none.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    paths = os.path.join(folder, BYTE_LEVEL_FILE), os.path.join(folder, PIECES_FILE)
+    return alignment.align_tokens(read_table(spark, root, "documents"), *paths).select(
+        "doc_id",
+        F.col("left_tokens").alias("n_a"),
+        F.col("right_tokens").alias("n_b"),
+        F.col("token_groups").alias("n_groups"),
+        F.col("links").alias("n_links"),
+        F.col("best_links").alias("n_best"),
+        F.col("link_weight").alias("count_sum"),
+        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"),
+    )
+
+
+def token_digests(encoded: DataFrame) -> DataFrame:
+    """Number of tokens, and digests of the IDs and of what they decode to."""
     ids_text = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return decoded.select(
+    return encoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(ids_text, 256).alias("ids_sha256"),
@@ -104,6 +136,18 @@ def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
     return neighbours.nearest_vectors(read_table(spark, root, "embeddings"), is_query=F.col("vec_id") % 20 == 0, neighbours=20)
 
 
+def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding as eight numbers of codebook entries, in hexadecimal, with the error this makes.
+
+    ``label_error`` sums the error over all embeddings with the same label.
+    """
+    codes, codebooks = vector_codes.compress_vectors(read_table(spark, root, "embeddings"), parts=8, entries=16, keep=["label"])
+    by_label = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(codebooks.sha256).alias("codebooks_sha256")
+    )
+
+
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     pages = read_table(spark, root, "pages")
