@@ -44,6 +44,9 @@ MOST_PAIRS = 2_000_000
 SEGMENT = 16_384
 FAN_IN = 64
 
+# Text that is aligned at a time. Each byte takes some hundred bytes of memory meanwhile.
+SLICE_BYTES = 1 << 19
+
 # The tiktoken library fails on much longer runs of white space.
 LONG_BLANKS = re.compile(r"\s{20000}").search
 
@@ -284,7 +287,7 @@ def align_tokens(
         pairs = counts = np.empty(0, np.int64)
         for batch in batches:
             id_type = batch.schema.field(0).type
-            for part in slices(batch, 2 << 20):
+            for part in slices(batch, SLICE_BYTES):
                 left, right = tokens.encode(part.column(1).to_pylist())
                 found = tokens.align(left, right).pairs
                 pairs, counts = _added(np.concatenate([pairs, found]), np.concatenate([counts, np.ones(len(found), np.int64)]))
@@ -310,7 +313,7 @@ def align_tokens(
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = token_pair(*files.value)
         for batch in batches:
-            for part in slices(batch, 1 << 20):
+            for part in slices(batch, SLICE_BYTES):
                 left, right = (_unpacked(part.column(k), tokens.kind) for k in (1, 2))
                 links = tokens.align(left, right)
                 numbers = [np.diff(np.asarray(left.offsets)), np.diff(np.asarray(right.offsets)), links.per_document(links.closes), np.diff(links.offsets)]
@@ -331,7 +334,7 @@ def _weigh(weighed: DataFrame, files: Broadcast, counted: Broadcast) -> DataFram
         tokens = token_pair(*files.value)
         function, counts, is_best = counted.value
         for batch in batches:
-            for part in slices(batch, 1 << 20):
+            for part in slices(batch, SLICE_BYTES):
                 links = tokens.align(*(_unpacked(part.column(k), tokens.kind) for k in (1, 2)))
                 numbers = function.numbers(links.pairs)
                 known = numbers >= 0
