@@ -10,7 +10,7 @@ Rules:
   stands for one quote. A final carriage return is not part of the line.
 * An empty cell is NULL; other text is kept as is, outer spaces included.
 * Timestamps are ISO-8601 in UTC, ending in ``Z`` or ``+00:00``; numbers are decimals with a
-  ``.`` point; booleans are ``true`` or ``false`` in any case. A cell that does not parse
+  ``.`` point; booleans are ``true`` or ``false`` in any case; dates are ``yyyy-MM-dd``. A cell that does not parse
   becomes NULL.
 """
 
@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, DoubleType, StringType, TimestampType
+from pyspark.sql.types import BooleanType, DataType, DateType, DoubleType, IntegerType, StringType, TimestampType
 
 # A cell and the comma before it, read from left to right. A cell that starts with a quote
 # goes on to the closing quote, past commas and doubled quotes, or to the end of the line.
@@ -71,6 +71,14 @@ def parse_boolean(cell: Column) -> Column:
     return F.when(lowered == "true", F.lit(True)).when(lowered == "false", F.lit(False))
 
 
+def parse_integer(cell: Column) -> Column:
+    return F.when(cell.rlike(r"^[+-]?[0-9]+$"), cell.try_cast("int"))
+
+
+def parse_date(cell: Column) -> Column:
+    return F.when(cell.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(cell, "yyyy-MM-dd"))
+
+
 def parse_cell(cell: Column, data_type: DataType) -> Column:
     """Typed value of a cell, NULL when it does not parse."""
     if isinstance(data_type, TimestampType):
@@ -79,6 +87,10 @@ def parse_cell(cell: Column, data_type: DataType) -> Column:
         return parse_double(cell)
     if isinstance(data_type, BooleanType):
         return parse_boolean(cell)
+    if isinstance(data_type, IntegerType):
+        return parse_integer(cell)
+    if isinstance(data_type, DateType):
+        return parse_date(cell)
     if isinstance(data_type, StringType):
         return cell
     raise TypeError(f"no CSV parser for {data_type.simpleString()}")

@@ -9,7 +9,9 @@ Layout under ``root``::
                                                  with the run that last wrote its silver
     reports/quality/event_date=D/                quality report row of day D
     changes/                                     one row per day and run, written before the run
-                                                 touches the day's silver
+                                                 touches the day's rows
+    finished/                                    one row per run whose silver is complete
+    erased/                                      keys of erased customers, kept out of every load
     loads/                                       one row per successfully loaded day and run
     gold/<mart>/run=<run_id>/                    a built mart, staged under its run
     gold/_publications/                          one row per published (mart, run)
@@ -50,6 +52,8 @@ STAGES_SCHEMA = (
 )
 PUBLICATIONS_SCHEMA = "mart string, run_id string, path string, rows bigint, published_at timestamp"
 CHANGES_SCHEMA = "event_date date, run_id string"
+FINISHED_SCHEMA = "run_id string"
+ERASED_SCHEMA = "customer_id string"
 LOADS_SCHEMA = "event_date date, run_id string, loaded_at timestamp"
 
 
@@ -154,8 +158,31 @@ class Lakehouse:
 
         return self.read_partitioned(self.path("reports", "quality"), QUALITY_REPORT_SCHEMA)
 
+    def write_report_json(self, days: list[dt.date]) -> None:
+        """Write the stored quality reports of ``days`` as JSON too, for tools outside Spark."""
+        reports = self.read_reports().where(F.col("event_date").isin(days))
+        path = self.path("reports", "quality-json")
+        reports.write.partitionBy("event_date").mode("overwrite").option("partitionOverwriteMode", "dynamic").json(path)
+
+    def without_erased(self, rows: DataFrame) -> DataFrame:
+        """``rows`` without those of erased customers. Keys compare exactly; rows without one stay."""
+        path = self.path("erased")
+        if not self.exists(path):
+            return rows
+        return rows.join(self.spark.read.schema(ERASED_SCHEMA).parquet(path), "customer_id", "left_anti").select(*rows.columns)
+
+    def run_folders(self, *parts: str) -> list[str]:
+        """The ``run=`` folders below a folder of the lakehouse, published or not."""
+        if not self.exists(self.path(*parts)):
+            return []
+        jvm = self.spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(self.path(*parts))
+        found = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+        names = [status.getPath().getName() for status in found]
+        return [self.path(*parts, name) for name in names if name.startswith("run=")]
+
     def note_changes(self, days: list[dt.date], run_id: str) -> None:
-        """Record that ``run_id`` is about to change the silver of ``days``."""
+        """Record that ``run_id`` is about to change the rows of ``days``."""
         self.append(self.spark.createDataFrame([(day, run_id) for day in days], CHANGES_SCHEMA), self.path("changes"))
 
     def changed_after(self, run_id: str) -> set[dt.date]:
@@ -163,6 +190,22 @@ class Lakehouse:
         changes = self.read_partitioned(self.path("changes"), CHANGES_SCHEMA)
         return {r["event_date"] for r in changes.where(F.col("run_id") > run_id).select("event_date").distinct().collect()}
 
+    def note_finished(self, run_id: str) -> None:
+        """Record that the silver of all days noted by ``run_id`` is complete and counted."""
+        self.append(self.spark.createDataFrame([(run_id,)], FINISHED_SCHEMA), self.path("finished"))
+
+    def unfinished_days(self) -> set[dt.date]:
+        """Days whose latest change was begun by a run that stopped before it was complete."""
+        changes = self.read_partitioned(self.path("changes"), CHANGES_SCHEMA)
+        latest = changes.groupBy("event_date").agg(F.max("run_id").alias("run_id"))
+        finished = self.read_partitioned(self.path("finished"), FINISHED_SCHEMA)
+        return {r["event_date"] for r in latest.join(finished, "run_id", "left_anti").collect()}
+
+    def held_days(self) -> set[dt.date]:
+        """Every day that any load of this lakehouse has touched."""
+        changes = self.read_partitioned(self.path("changes"), CHANGES_SCHEMA)
+        return {r["event_date"] for r in changes.select("event_date").distinct().collect()}
+
     def read_loads(self) -> DataFrame:
         return self.read_partitioned(self.path("loads"), LOADS_SCHEMA)
 

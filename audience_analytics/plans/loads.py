@@ -9,9 +9,11 @@ One function, ``load_days``, serves every load mode:
 Order of work, so that a failure leaves the lakehouse consistent:
 
 1. check the masters (repeated keys, missing required fields) - nothing written yet;
-2. check that every requested day has rows in at least one log - nothing written yet;
+2. check that every requested day has rows in at least one log - nothing written yet - and
+   note the requested days, and those a full reload removes, as changed;
 3. land the raw rows of the requested days (bronze);
-4. deduplicate and classify from the landed rows and replace those days in silver;
+4. deduplicate and classify from the landed rows and replace those days in silver, together
+   with days that an earlier load left unfinished;
 5. record the days' stage counts;
 6. build the four marts from all accepted history and stage them under this run (the
    day-grained marts, and the day parts the monthly trends are summed from, recompute
@@ -124,7 +126,7 @@ def day_refresh(lake: Lakehouse, days: list[dt.date]) -> DayRefresh | None:
     """What the day-grained marts can reuse from the published gold, or ``None`` to rebuild.
 
     A published day stays valid while its silver is unchanged. Silver is rewritten only by
-    loads, and each load notes its days before it touches them. So the days to recompute are
+    loads, and each load notes its days before it touches them, removed ones included. So the days to recompute are
     the requested ones and every day noted by a run later than the one that published the
     marts, wherever that run stopped.
     """
@@ -179,7 +181,8 @@ def load_days(
     days = sorted(set(days))
 
     notify("check_masters")
-    masters = check_masters(subscribers, catalogue, require_fields=True)
+    masters = check_masters(lake.without_erased(subscribers), catalogue, require_fields=True)
+    logs = EventLogs(lake.without_erased(logs.watch), lake.without_erased(logs.search))
     notify("check_days")
     found = delivered_days(logs, days)
     missing = [d for d in days if d not in found["watch"] and d not in found["search"]]
@@ -188,14 +191,47 @@ def load_days(
 
     run_id = new_run_id()
     requested = logs.for_days(days)
+    # A stopped load may have left silver that does not match its landed rows, or days that a
+    # full reload was removing. They are cleansed again along with the requested days.
+    stale = (lake.held_days() if full_reload else lake.unfinished_days()) - set(days)
+    lake.note_changes(sorted(stale | set(days)), run_id)
+    if full_reload:
+        # Until the reload is complete, no day counts as loaded.
+        spark.createDataFrame([], LOADS_SCHEMA).write.mode("overwrite").parquet(lake.path("loads"))
 
     notify("landing")
     for log in LOGS:
         raw = requested.watch if log == "watch" else requested.search
         lake.replace_days(raw, lake.bronze(log), days, found[log], only_these_days=full_reload)
 
+    if stale and not full_reload:
+        left = delivered_days(EventLogs(lake.read_bronze("watch"), lake.read_bronze("search")), sorted(stale))
+        found = {log: found[log] | left[log] for log in LOGS}
+    changed = days if full_reload else sorted(stale | set(days))
+    return publish_days(
+        lake, masters, changed, found, run_id, loaded=days, full_reload=full_reload, profile=profile, export=export, notify=notify
+    )
+
+
+def publish_days(
+    lake: Lakehouse,
+    masters: Masters,
+    days: list[dt.date],
+    found: dict[str, set[dt.date]],
+    run_id: str,
+    *,
+    loaded: list[dt.date],
+    full_reload: bool = False,
+    profile: str = "default",
+    export: bool = True,
+    notify: ProgressHook = lambda stage: None,
+) -> LoadResult:
+    """Steps 4 to 8 of a load: from the landed rows of ``days`` to published gold.
+
+    ``found`` names the days with landed rows by log, ``loaded`` the days to record as loaded.
+    """
+    spark = lake.spark
     notify("silver")
-    lake.note_changes(days, run_id)
     landed = {log: lake.read_bronze(log).where(F.col("event_date").isin(days)) for log in LOGS}
     classified = {
         "watch": cleanse.classify_watch(landed["watch"], masters),
@@ -213,7 +249,9 @@ def load_days(
         silver["search"].where(F.col("event_date").isin(days)),
     ).withColumn("run_id", F.lit(run_id))
     refresh = None if full_reload else day_refresh(lake, days)
-    lake.replace_days(day_stages, lake.path("stages"), days, set(days), only_these_days=full_reload)
+    with_rows = found["watch"] | found["search"]
+    lake.replace_days(day_stages, lake.path("stages"), days, with_rows, only_these_days=full_reload)
+    lake.note_finished(run_id)
 
     notify("gold")
     all_stages = lake.read_stages()
@@ -230,7 +268,8 @@ def load_days(
     notify("report")
     gold_counts = {m: F.lit(mart_rows.get(m, 0)) for m in MARTS}
     report = quality.quality_report(all_stages.where(F.col("event_date").isin(days)), gold_counts, profile)
-    lake.replace_days(report, lake.path("reports", "quality"), days, set(days), only_these_days=full_reload)
+    lake.replace_days(report, lake.path("reports", "quality"), days, with_rows, only_these_days=full_reload)
+    lake.write_report_json(days)
 
     published = all(checks.values())
     if not published:
@@ -240,11 +279,7 @@ def load_days(
     notify("publish")
     lake.publish(mart_rows, run_id)
     loaded_at = dt.datetime.now(dt.timezone.utc)
-    loads = spark.createDataFrame([(d, run_id, loaded_at) for d in days], LOADS_SCHEMA)
-    if full_reload:
-        loads.write.mode("overwrite").parquet(lake.path("loads"))
-    else:
-        lake.append(loads, lake.path("loads"))
+    lake.append(spark.createDataFrame([(d, run_id, loaded_at) for d in loaded], LOADS_SCHEMA), lake.path("loads"))
 
     exports = {}
     if export:
@@ -253,8 +288,8 @@ def load_days(
     notify("done")
     return LoadResult(
         run_id=run_id,
-        days=days,
-        stages=lake.read_stages().where(F.col("event_date").isin(days)).select(*quality.STAGE_COLUMNS),
+        days=loaded,
+        stages=lake.read_stages().where(F.col("event_date").isin(loaded)).select(*quality.STAGE_COLUMNS),
         mart_rows=mart_rows,
         checks=checks,
         published=published,

@@ -30,6 +30,7 @@ deleted: superseded change files simply stop being read.
 from __future__ import annotations
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,12 +39,12 @@ from pyspark.sql.streaming import StreamingQuery
 from audience_analytics import schemas
 from audience_analytics.operators import cleanse, marts
 from audience_analytics.operators.dedup import search_dedup, watch_dedup
-from audience_analytics.plans.lakehouse import Lakehouse
+from audience_analytics.plans.lakehouse import Lakehouse, new_run_id
 from audience_analytics.sources.masters import Masters
 
 BATCH = "batch_id"
 
-COMPACTIONS_SCHEMA = "event_date date, through long"
+COMPACTIONS_SCHEMA = "event_date date, through long, compaction string"
 
 _SETUP = {
     "watch": {
@@ -94,11 +95,15 @@ class ContinuousCleansing:
     def _schema(self):
         return self.lake.silver_schema(self.log).add(BATCH, "long")
 
-    def compacted_through(self) -> dict:
-        """Per compacted day, the last batch folded into the base (one row per day and compaction)."""
+    def compactions(self) -> dict:
+        """Per compacted day, its latest compaction and the last batch folded into it."""
         stamps = self.lake.read_partitioned(self.lake.path("compactions", self.log), COMPACTIONS_SCHEMA)
-        rows = stamps.groupBy("event_date").agg(F.max("through").alias("through")).collect()
-        return {r["event_date"]: r["through"] for r in rows}
+        latest = stamps.groupBy("event_date").agg(F.max(F.struct("compaction", "through")).alias("latest"))
+        return {r["event_date"]: r["latest"] for r in latest.collect()}
+
+    def compacted_through(self) -> dict:
+        """Per compacted day, the last batch folded into the base."""
+        return {day: latest["through"] for day, latest in self.compactions().items()}
 
     def changes(self, days: list | None = None) -> DataFrame:
         """The versions still to resolve: the compacted base and every later change.
@@ -108,12 +113,15 @@ class ContinuousCleansing:
         schema = self._schema()
         asked = F.lit(True) if days is None else F.col("event_date").isin(days)
         log = self.lake.read_partitioned(self.changes_path, schema).where(asked)
-        through = self.compacted_through()
-        if not through:
+        compactions = self.compactions()
+        if not compactions:
             return log
-        already = [(F.col("event_date") == F.lit(day)) & (F.col(BATCH) <= F.lit(n)) for day, n in through.items()]
-        newer = log.where(~reduce(lambda a, b: a | b, already))
-        return self.lake.read_partitioned(self.base_path, schema).where(asked).unionByName(newer)
+        day = F.col("event_date")
+        folded = [(day == F.lit(d)) & (F.col(BATCH) <= F.lit(latest["through"])) for d, latest in compactions.items()]
+        current = [(day == F.lit(d)) & (F.col("compaction") == latest["compaction"]) for d, latest in compactions.items()]
+        base = self.lake.read_partitioned(self.base_path, self._schema().add("compaction", "string"))
+        newer = log.where(~reduce(or_, folded))
+        return base.where(asked & reduce(or_, current)).drop("compaction").unionByName(newer)
 
     def classified(self, days: list | None = None) -> DataFrame:
         """The current outcome of every event: the latest version of each, as classified.
@@ -125,27 +133,27 @@ class ContinuousCleansing:
     def compact(self, days: list | None = None) -> None:
         """Fold the resolved rows of ``days`` (default: every day seen) into the base table.
 
-        Each compacted row keeps the batch that wrote it; the day's largest batch ID marks
-        how far the base reaches. Rerunning gives the same base.
+        Each compaction writes its own folder, which counts only once one record names it. A
+        compaction that stops before that leaves no trace in the outputs.
         """
-        changes = self.changes()
         if days is None:
-            days = [r["event_date"] for r in changes.select("event_date").distinct().collect()]
+            days = [r["event_date"] for r in self.changes().select("event_date").distinct().collect()]
         if not days:
             return
-        resolved = self.setup["dedup"](self.changes(days))
-        last = self.changes(days).groupBy("event_date").agg(F.max(BATCH).alias("__last"))
-        # Stamp every compacted row of a day with the day's last batch so the stamp survives
+        compaction = new_run_id()
+        changes = self.changes(days)
+        # Every compacted row of a day carries the day's last batch, so the stamp is right
         # even when the newest version of the day lost to an older one.
-        stamped = resolved.drop(BATCH).join(last, "event_date").withColumnRenamed("__last", BATCH)
-        staging = self.lake.path("_staging", "compacted", self.log)
-        stamped.select(*self._schema().fieldNames()).write.mode("overwrite").parquet(staging)
-        staged = self.spark.read.parquet(staging)
-        with_rows = {r["event_date"] for r in staged.select("event_date").distinct().collect()}
-        stamps = staged.groupBy("event_date").agg(F.max(BATCH).alias("through")).collect()
-        self.lake.replace_days(staged, self.base_path, days, with_rows)
+        last = changes.groupBy("event_date").agg(F.max(BATCH).alias("__last"))
+        stamped = self.setup["dedup"](changes).drop(BATCH).join(last, "event_date").withColumnRenamed("__last", BATCH)
+        rows = stamped.select(*self._schema().fieldNames(), F.lit(compaction).alias("compaction"))
+        rows.write.mode("append").partitionBy("compaction", "event_date").parquet(self.base_path)
+        written = self.lake.read_partitioned(self.base_path, rows.schema).where(F.col("compaction") == compaction)
+        stamps = written.groupBy("event_date").agg(F.max(BATCH).alias("through")).collect()
         if stamps:
-            self.lake.append(self.spark.createDataFrame(stamps, COMPACTIONS_SCHEMA), self.lake.path("compactions", self.log))
+            records = self.spark.createDataFrame([(r["event_date"], r["through"], compaction) for r in stamps], COMPACTIONS_SCHEMA)
+            # One file, so all days of the compaction become current together.
+            self.lake.append(records.coalesce(1), self.lake.path("compactions", self.log))
 
     def accepted(self) -> DataFrame:
         table = self.classified()

@@ -76,6 +76,29 @@ def test_backfill_equals_daily_loads(spark, tmp_path):
     assert table_rows(Lakehouse(spark, daily)) == table_rows(Lakehouse(spark, backfill))
 
 
+@pytest.mark.parametrize("stop_at", ["silver", "stages", "publish"])
+def test_a_stopped_full_reload_leaves_no_trace_in_later_gold(spark, workdir, stop_at):
+    def stop(stage):
+        if stage == stop_at:
+            raise LoadInterrupted(stage)
+
+    run(spark, workdir, [D1, D2], export=False)
+    with pytest.raises(LoadInterrupted):
+        run(spark, workdir, [D1], export=False, full_reload=True, on_stage=stop)
+    lake = Lakehouse(spark, workdir)
+    assert lake.loaded_days() == []
+    run(spark, workdir, [D3], export=False)
+    accepted = lake.read_silver("watch").where("rejection_reason IS NULL").count()
+    views = lake.read_mart("content_kpis").agg(F.sum("views")).first()[0]
+    assert views == lake.read_mart("customer_profile").agg(F.sum("view_events")).first()[0] == accepted
+    assert lake.read_stages().where("dataset = 'watch'").agg(F.sum("accepted")).first()[0] == accepted
+    for day in (D1, D2):
+        run(spark, workdir, [day], export=False)
+    whole = workdir + "/whole"
+    run(spark, whole, [D1, D2, D3], export=False)
+    assert table_rows(lake) == table_rows(Lakehouse(spark, whole))
+
+
 def test_several_days_are_written_as_one_small_file_each(spark, workdir):
     rows = spark.range(0, 4000, 1, 8).select("id", F.date_add(F.lit(D1), (F.col("id") % 3).cast("int")).alias("event_date"))
     Lakehouse(spark, workdir).replace_days(rows, f"{workdir}/table", [D1, D2, D3], {D1, D2, D3})

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from audience_analytics.operators import cleanse, marts
 from audience_analytics.streaming.cleansing import ContinuousCleansing
 from builders import masters, watch_log, watch_row
@@ -81,6 +83,25 @@ def test_compaction_changes_no_output(spark, tmp_path):
         assert left == right, name
 
 
+def test_a_stopped_compaction_doubles_no_rows(spark, tmp_path, monkeypatch):
+    stream, _ = run_batches(spark, str(tmp_path))
+    # Rows without an ID are never merged, so reading them from two places would double them.
+    stream.process_batch(watch_log(spark, [watch_row(None, event_date=D1)] * 2), 50)
+    before = sorted(map(repr, stream.classified().collect()))
+
+    def stop(*_):
+        raise RuntimeError("stopped before the record")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(stream.lake, "append", stop)
+        with pytest.raises(RuntimeError):
+            stream.compact()
+    assert sorted(map(repr, stream.classified().collect())) == before
+    stream.compact()
+    stream.compact()
+    assert sorted(map(repr, stream.classified().collect())) == before
+
+
 def test_a_refresh_reads_only_the_touched_days(spark, tmp_path):
     stream, _ = run_batches(spark, str(tmp_path))
     plan = stream.classified([D1])._jdf.queryExecution().executedPlan().toString()
