@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from audience_analytics.plans.erasure import erase_subscribers
@@ -60,6 +61,5 @@ def test_tables_equal_a_load_without_the_customer(spark, tmp_path):
             if name.endswith(".csv"):
                 assert "C2" not in open(os.path.join(folder, name)).read()
             elif name.endswith(".parquet") and "/erased" not in folder:
-                table = spark.read.parquet(os.path.join(folder, name))
-                if "customer_id" in table.columns:
-                    assert table.where("customer_id = 'C2'").isEmpty(), folder
+                table = pq.ParquetFile(os.path.join(folder, name)).read()
+                assert "customer_id" not in table.column_names or "C2" not in table["customer_id"].to_pylist(), folder
