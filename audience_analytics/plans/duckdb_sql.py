@@ -489,7 +489,74 @@ FIRST_WEEK_STAGE_COUNTS = _stage_rows_for(
     "event_date BETWEEN (SELECT day FROM first_delivery_day) AND (SELECT day FROM first_delivery_day) + 6"
 )
 
+RELATED_TITLES = with_cleansed_ctes(
+    """
+, watched AS (SELECT DISTINCT customer_id, content_id FROM watch_accepted),
+sizes AS (SELECT content_id, count(*) AS viewers FROM watched GROUP BY 1),
+shared AS (
+    SELECT a.content_id, b.content_id AS related_content_id, count(*) AS common_viewers
+    FROM watched a JOIN watched b ON a.customer_id = b.customer_id AND a.content_id <> b.content_id GROUP BY 1, 2),
+rated AS (
+    SELECT s.*, common_viewers::DOUBLE / (x.viewers + y.viewers - common_viewers) AS similarity
+    FROM shared s JOIN sizes x ON x.content_id = s.content_id JOIN sizes y ON y.content_id = s.related_content_id)
+SELECT content_id, rank::INTEGER AS rank, related_content_id, common_viewers, similarity FROM (
+    SELECT *, row_number() OVER (PARTITION BY content_id ORDER BY similarity DESC, related_content_id) AS rank FROM rated)
+WHERE rank <= 10
+"""
+)
+
+SEARCH_TO_WATCH_CONVERSION = with_cleansed_ctes(
+    """
+, clicks AS (
+    SELECT norm_query AS query, EXISTS (
+        SELECT 1 FROM watch_accepted w WHERE w.customer_id = s.customer_id AND w.content_id = s.result_content_id
+        AND w.event_ts BETWEEN s.search_ts AND s.search_ts + INTERVAL 24 HOUR) AS converts
+    FROM search_norm s WHERE clicked)
+SELECT query, count(*) AS clicks, count(*) FILTER (converts) AS conversions,
+       count(*) FILTER (converts) / count(*) AS conversion_rate
+FROM clicks GROUP BY query
+"""
+)
+
+CATALOGUE_GAPS = with_cleansed_ctes(
+    r"""
+, asked AS (
+    SELECT norm_query AS query, count(*) AS searches, count(*) FILTER (result_category IS NULL) AS no_result_searches,
+           list_distinct(regexp_extract_all(norm_query, '[\p{L}\p{M}\p{N}]+')) AS words
+    FROM search_norm GROUP BY norm_query HAVING no_result_searches > 0),
+titles AS (SELECT list_distinct(regexp_extract_all(lower(title), '[\p{L}\p{M}\p{N}]+')) AS words FROM catalogue)
+SELECT query, searches, no_result_searches,
+       (SELECT count(*) FROM titles t WHERE len(a.words) > 0 AND list_has_all(t.words, a.words)) AS matching_titles
+FROM asked a
+"""
+)
+
+TITLE_RETENTION = with_cleansed_ctes(
+    """
+, former AS (SELECT DISTINCT event_date + 1 AS event_date, content_id, customer_id FROM watch_accepted),
+again AS (
+    SELECT DISTINCT event_date, content_id, customer_id FROM watch_accepted w WHERE NOT EXISTS (
+        SELECT 1 FROM watch_accepted d WHERE d.event_id = w.event_id AND d.event_date = w.event_date - 1))
+SELECT f.event_date::DATE AS event_date, f.content_id, count(*) AS previous_viewers,
+       count(a.customer_id) AS returning_viewers, count(a.customer_id) / count(*) AS retention
+FROM former f LEFT JOIN again a USING (event_date, content_id, customer_id)
+WHERE f.event_date IN (SELECT event_date FROM watch_log) GROUP BY 1, 2
+"""
+)
+
+SESSION_ENGAGEMENT = with_cleansed_ctes(
+    """
+SELECT customer_id, session_id, device, count(DISTINCT content_id) AS titles, sum(watched_minutes) AS watch_minutes
+FROM watch_accepted GROUP BY ALL
+"""
+)
+
 BY_QUERY = {
+    "related_titles": RELATED_TITLES,
+    "search_to_watch_conversion": SEARCH_TO_WATCH_CONVERSION,
+    "catalogue_gaps": CATALOGUE_GAPS,
+    "title_retention": TITLE_RETENTION,
+    "session_engagement": SESSION_ENGAGEMENT,
     "watch_dedup": WATCH_DEDUP,
     "search_dedup": SEARCH_DEDUP,
     "watch_accepted": WATCH_ACCEPTED,

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audience_analytics.errors import LoadInterrupted, QualityGateError
-from audience_analytics.operators import quality
+from audience_analytics.operators import journeys, quality
 from audience_analytics.operators.quality import STAGE_COLUMNS
 from audience_analytics.plans.export import export_published_marts
 from audience_analytics.plans.lakehouse import MARTS, Lakehouse, checkpoint_root, new_run_id
@@ -215,3 +215,15 @@ def gated_report(lake: Lakehouse, report: DataFrame) -> DataFrame:
     if failed:
         raise QualityGateError("quality checks failed for " + ", ".join(str(day) for day in failed))
     return written
+
+
+def session_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Titles and minutes of each viewing session and device; also writes the medians per device.
+
+    Both tables are written to a new lakehouse folder, as ``sessions`` and ``session_medians``.
+    """
+    lake = Lakehouse(spark, new_lake_root(spark, "session-engagement"))
+    journeys.session_engagement(ServiceTables.read(spark, root).watch_accepted).write.parquet(lake.path("sessions"))
+    sessions = spark.read.parquet(lake.path("sessions"))
+    journeys.session_medians(sessions).write.parquet(lake.path("session_medians"))
+    return sessions

@@ -8,9 +8,12 @@ repeats a key. The load jobs (which write a lakehouse) live in ``plans.jobs``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from audience_analytics.operators import approx, marts, quality, reporting
+from audience_analytics.operators import affinity, approx, journeys, marts, quality, reporting
 from audience_analytics.plans.tables import ServiceTables
 from audience_analytics.sources import feed
 from audience_analytics.sources.masters import master_data_violations as find_master_violations
@@ -253,3 +256,39 @@ def approx_watch_minutes_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_top_queries(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_top_queries(_tables(spark, root).search_accepted)
+
+
+# -- audiences and journeys -------------------------------------------------------------
+
+
+def related_titles(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """For each title, the ``k`` titles most watched by the same people."""
+    return affinity.related_titles(_tables(spark, root).watch_accepted, k)
+
+
+def title_recommendations(spark: SparkSession, root: str, k: int = 10, until: dt.date | None = None) -> DataFrame:
+    """Titles to recommend to each viewer, learned from the days up to ``until``.
+
+    The default leaves out the last seven days, on which the recommendations can be judged.
+    """
+    tables = _tables(spark, root)
+    until = until or tables.logs.watch.agg(F.max("event_date")).first()[0] - dt.timedelta(days=7)
+    return affinity.recommend_titles(tables.watch_accepted.where(F.col("event_date") <= until), tables.catalogue, k)
+
+
+def search_to_watch_conversion(spark: SparkSession, root: str, hours: float = 24) -> DataFrame:
+    """Per query, how often a clicked search leads the customer to watch the clicked title."""
+    tables = _tables(spark, root)
+    return journeys.search_to_watch_conversion(tables.search_accepted, tables.watch_accepted, hours)
+
+
+def catalogue_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Queries without a result, split by whether the catalogue has a title with their words."""
+    tables = _tables(spark, root)
+    return journeys.catalogue_gaps(tables.search_accepted, tables.catalogue)
+
+
+def title_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of a title's viewers who watch it again on the next delivery day."""
+    tables = _tables(spark, root)
+    return journeys.title_retention(tables.watch_accepted, tables.logs.watch)
