@@ -31,7 +31,7 @@ from audience_analytics.llm.components import connected_components
 from audience_analytics.llm.storage import stored
 from audience_analytics.llm.text import filled, slices
 
-# Sets of a family that one task compares with each other or with as many more.
+# Sets of a family that one task compares with each other, or with as many more.
 BLOCK_SETS = 1000
 
 # Sets of up to so many shingles are dealt into blocks again, up to so many times, while blocks
@@ -177,39 +177,71 @@ def overlapping(left: list[np.ndarray], right: list[np.ndarray], similarity: Sim
         yield position, np.flatnonzero(similarity.linked(overlap, len(hashes), sizes) & (overlap > 0))
 
 
+def _compared(group: pa.Table, words: int, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of a group's sets, and the smallest key that each can reach through links.
+
+    Rows marked ``asked`` are compared with all rows. ``known`` names what is linked already.
+    """
+    # Rows arrive in any order. In a fixed one, a task that runs again finds the same links.
+    keys, asked = group["set_key"].to_numpy(), group["asked"].to_numpy()
+    order = np.lexsort((~asked, keys))
+    order = order[np.concatenate([[True], np.diff(keys[order]) != 0])]
+    keys, joined, asked = keys[order], group["known"].to_numpy()[order], np.flatnonzero(asked[order])
+    sets = [shingles(text.as_py(), words) for text in group["text"].take(order)]
+    for position, similar in overlapping([sets[k] for k in asked], sets, similarity):
+        me = asked[position]
+        for label in np.unique(joined[similar]):
+            if label != joined[me]:
+                low, high = sorted((label, joined[me]))
+                joined[joined == high] = low
+    return keys, joined
+
+
 def _family_links(members: DataFrame, similarity: Similarity, words: int) -> DataFrame:
-    """Links within families, only those that join sets not yet joined within a task.
+    """Links that join the sets of each family as far as they are similar, about one for each set.
 
-    A family larger than ``BLOCK_SETS`` is cut into parts, and a task compares two of them.
+    A family is dealt into parts of ``BLOCK_SETS``, and its first set joins every part. Sets
+    that a part links to that one are settled. Only the others are compared with the rest of
+    the family, so near copies of one text cost no more than their number.
     """
-    parts = members.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("parts"))
+    sizes = members.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("parts"))
     own = F.pmod(F.xxhash64("set_key"), F.col("parts")).cast("int")
-    dealt = (
-        members.join(parts, "family")
-        .withColumn("part", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select("family", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "set_key", "text")
+    first = F.col("set_key") == F.col("family")
+    parts = F.when(first, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(own))
+    dealt = members.join(sizes, "family").select(
+        "family", "parts", "set_key", F.explode(parts).alias("part"), "text", F.lit(True).alias("asked"), F.col("set_key").alias("known")
     )
 
-    def link(group: pa.Table) -> pa.Table:
-        # Rows arrive in any order. In a fixed one, a task that runs again finds the same links.
-        order = np.argsort(group["set_key"].to_numpy())
-        keys, part = group["set_key"].to_numpy()[order], group["part"].to_numpy()[order]
-        found = [shingles(text.as_py(), words) for text in group["text"]]
-        sets = [found[k] for k in order]
-        left, right = np.flatnonzero(part == part.min()), np.flatnonzero(part == part.max())
-        joined = np.arange(len(keys))
-        a, b = [], []
-        for position, similar in overlapping([sets[k] for k in left], [sets[k] for k in right], similarity):
-            me = left[position]
-            for other in right[similar]:
-                if joined[other] != joined[me]:
-                    joined[joined == joined[other]] = joined[me]
-                    a.append(keys[me])
-                    b.append(keys[other])
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
-
-    return dealt.groupBy("family", "low", "high").applyInArrow(link, "a long, b long")
+    def within(group: pa.Table) -> pa.Table:
+        keys, joined = _compared(group, words, similarity)
+        family, parts = (group[name][0].as_py() for name in ("family", "parts"))
+        settled = joined == joined[keys == family] if (keys == family).any() else np.zeros(len(keys), bool)
+        columns = {"family": [family] * len(keys), "parts": [parts] * len(keys), "set_key": keys, "known": joined, "settled": settled}
+        return pa.table({name: pa.array(values) for name, values in columns.items()})
+
+    schema = "family long, parts long, set_key long, known long, settled boolean"
+    found = stored(dealt.groupBy("family", "part").applyInArrow(within, schema), "family-links")
+    links = found.where("known <> set_key").select(F.col("known").alias("a"), F.col("set_key").alias("b"))
+
+    # What is left in families of several parts meets the whole family, a block at a time.
+    open_sets = found.where("parts > 1 AND NOT settled")
+    blocks = open_sets.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("blocks"))
+    everyone = found.where("parts > 1").join(blocks, "family").dropDuplicates(["set_key"]).join(members.select("set_key", "text"), "set_key")
+    block = F.pmod(F.xxhash64("set_key", F.lit(1)), F.col("blocks")).cast("int")
+    each_block, each_part = F.sequence(F.lit(0), F.col("blocks") - 1), F.sequence(F.lit(0), F.col("parts") - 1)
+    columns = ["family", "set_key", "known", "text"]
+    asking = everyone.where(~F.col("settled")).select(*columns, F.lit(True).alias("asked"), block.alias("block"), F.explode(each_part).alias("part"))
+    answering = everyone.select(*columns, F.lit(False).alias("asked"), own.alias("part"), F.explode(each_block).alias("block"))
+
+    def across(group: pa.Table) -> pa.Table:
+        keys, joined = _compared(group, words, similarity)
+        known = dict(zip(group["set_key"].to_pylist(), group["known"].to_pylist()))
+        before = np.array([known[key] for key in keys.tolist()], np.int64)
+        pairs = np.unique(np.stack([joined, before])[:, joined != before], axis=1)
+        return pa.table({"a": pa.array(pairs[0]), "b": pa.array(pairs[1])})
+
+    rest = asking.unionByName(answering).groupBy("family", "block", "part").applyInArrow(across, "a long, b long")
+    return links.unionByName(rest)
 
 
 def link_near_copies(
@@ -240,9 +272,11 @@ def link_near_copies(
     large_enough = F.lit(share.least.denominator) * (F.col("larger") - 1) >= F.lit(share.least.numerator) * F.col("larger")
     small_links = subsets.where(large_enough).join(sets.select(F.col("set_key").alias("a")), "a", "left_semi").select("a", "b")
 
-    lists = rows.select("set_key", F.explode("blocks").alias("block")).repartition("block")
+    lists = rows.select("set_key", F.explode("blocks").alias("block"))
     shared = lists.groupBy("block").agg(F.min("set_key").alias("a"), F.max("set_key").alias("last")).where("a < last")
-    meetings = lists.join(shared.select("block", "a"), "block").where("set_key > a").select("a", F.col("set_key").alias("b"))
+    # Most blocks belong to one set. Where the others are few, the lists are not shuffled again.
+    shared = stored(shared.select("block", "a"), "shared-blocks")
+    meetings = lists.join(shared, "block").where("set_key > a").select("a", F.col("set_key").alias("b"))
     families = connected_components(meetings.distinct())
     members = families.join(sets, F.col("node") == F.col("set_key")).select("set_key", F.col("component").alias("family"), F.col("first_id").alias("id"))
     large_links = _family_links(texts.join(members, "id"), share, words)

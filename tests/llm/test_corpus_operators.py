@@ -125,8 +125,9 @@ def linked_by_brute_force(texts, percent, words):
     return {k: (len(s), component[k]) for k, s in enumerate(sets)}
 
 
-@pytest.mark.parametrize(("similarity", "percent", "words"), [("0.9", 90, 3), ("0.8", 80, 5)])
-def test_near_copies_equal_brute_force(spark, similarity, percent, words):
+@pytest.mark.parametrize(("similarity", "percent", "words", "block"), [("0.9", 90, 3, 1000), ("0.8", 80, 5, 2)])
+def test_near_copies_equal_brute_force(spark, monkeypatch, similarity, percent, words, block):
+    monkeypatch.setattr(ngram_join, "BLOCK_SETS", block)
     rng = random.Random(percent)
     texts = word_texts(60, words=90) + [None, "", " \t", "One", "one", "one two"]
     for text in texts[:60]:
