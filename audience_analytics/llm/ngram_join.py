@@ -273,7 +273,8 @@ def link_near_copies(
     small_links = subsets.where(large_enough).join(sets.select(F.col("set_key").alias("a")), "a", "left_semi").select("a", "b")
 
     lists = rows.select("set_key", F.explode("blocks").alias("block"))
-    shared = lists.groupBy("block").agg(F.min("set_key").alias("a"), F.max("set_key").alias("last")).where("a < last")
+    # Few blocks repeat, so merging them before the shuffle would cost more than it saves.
+    shared = lists.repartition("block").groupBy("block").agg(F.min("set_key").alias("a"), F.max("set_key").alias("last")).where("a < last")
     # Most blocks belong to one set. Where the others are few, the lists are not shuffled again.
     shared = stored(shared.select("block", "a"), "shared-blocks")
     meetings = lists.join(shared, "block").where("set_key > a").select("a", F.col("set_key").alias("b"))

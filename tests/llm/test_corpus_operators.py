@@ -347,3 +347,17 @@ def test_stages_keep_documents_with_null_and_repeated_ids(spark):
         assert sorted((str(r["doc_id"]), r["text"]) for r in stage(spark, docs, "").collect()) == expected
     unique = corpus_pipeline.drop_copies(spark, docs, "")
     assert sorted((str(r["doc_id"]), r["text"]) for r in corpus_pipeline.mix(spark, unique, "").collect()) == expected
+
+
+def test_stages_carry_columns_of_any_name(spark, tmp_path):
+    names = ["doc_id", "text", "source", "row_key", "times", "toxicity", "key", "place", "id"]
+    texts = word_texts(12, seed=12, words=40)
+    rows = [(k, text, "one", f"k{k}", k, 0.5, "x", "y", 7) for k, text in enumerate([*texts, texts[0]])]
+    path = str(tmp_path / "docs.parquet")
+    spark.createDataFrame(rows, names).write.parquet(path)
+    docs = spark.read.parquet(path)
+    for stage in (corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies, corpus_pipeline.mix):
+        docs = stage(spark, docs, "")
+        assert docs.columns == names and sorted(map(tuple, docs.collect())) == rows[:12]
+        docs.write.parquet(path := path + "-next")
+        docs = spark.read.parquet(path)
