@@ -32,6 +32,8 @@ NEEDED = {"email": "@", "ip": ".", "phone": "+"}
 TERM = r"[\p{L}\p{M}]++"
 # Share of an identifier's information content from which a term reveals it.
 DISCLOSURE = 0.8
+# Rows of 64 bits in the table that rules out most other terms. It is sent to every executor.
+FILTER_ROWS = 1 << 18
 
 
 def prefix_sums(values: Column) -> Column:
@@ -124,6 +126,22 @@ def revealing_terms(texts: DataFrame) -> DataFrame:
     return revealing.select("term").distinct()
 
 
+def perhaps_among(words: DataFrame, terms: DataFrame) -> DataFrame:
+    """The rows whose ``word``, in lower case, may be one of the terms; none of the terms is missed.
+
+    Each term sets one bit of a table of at most ``FILTER_ROWS`` rows, however many terms there
+    are. More terms let more other words pass, so the result still has to be joined.
+    """
+
+    def placed(df: DataFrame, term: Column) -> DataFrame:
+        place = F.pmod(F.xxhash64(term), F.lit(FILTER_ROWS * 64))
+        return df.withColumn("bit", (place % 64).cast("int")).withColumn("row", F.floor(place / 64))
+
+    table = placed(terms, F.col("term")).groupBy("row").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
+    met = placed(words, F.lower("word")).join(F.broadcast(table), "row")
+    return met.where(F.getbit("bits", F.col("bit")) == 1).select(*words.columns)
+
+
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Find identifiers and revealing terms in the whole text of every row.
 
@@ -141,7 +159,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     revealing = stored(revealing_terms(texts), "revealing-terms")
     words = F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)))
     terms = (
-        texts.select("key", F.explode(words).alias("word"))
+        perhaps_among(texts.select("key", F.explode(words).alias("word")), revealing)
         .join(revealing, F.lower("word") == F.col("term"))
         .groupBy(F.col("key").alias("term_key"))
         .agg(F.array_sort(F.collect_set("word")).alias("words"))

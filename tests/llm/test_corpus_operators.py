@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 from collections import defaultdict
 from fractions import Fraction
 from pathlib import Path
@@ -221,6 +222,47 @@ def test_revealing_terms_are_marked_in_all_texts(spark):
     assert marked == [["q@example.org", "Zorbas", "王芳", "ZORBAS"], ["zorbas"]] and len(found) == len(texts)
 
 
+def test_identifiers_equal_a_plain_search(spark):
+    def luhn(digits):
+        return sum(sum(divmod(int(d) * (1 + k % 2), 10)) for k, d in enumerate(reversed(digits))) % 10 == 0
+
+    def digits(value):
+        return re.sub("[^0-9]", "", value)
+
+    plain = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+        "ip": (r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+", lambda v: all(int(part) <= 255 for part in v.split("."))),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda v: 13 <= len(digits(v)) <= 19 and luhn(digits(v))),
+        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda v: 9 <= len(digits(v)) <= 15),
+    }
+    rng = random.Random(5)
+    alphabets = ["ab1.@-+%", "0123456789- ", "+12 ().-3456", "12.2.5.x", "a@b.c😀é 1.+"]
+    texts = ["".join(rng.choices(rng.choice(alphabets), k=rng.randint(0, 70))) for _ in range(1500)] + [None]
+    # One in ten runs of digits passes as a card number.
+    texts += ["no. " + "".join(rng.choices("0123456789", k=rng.randint(12, 20))) for _ in range(500)]
+    expected, count = {}, dict.fromkeys(plain, 0)
+    for k, text in enumerate(texts):
+        expected[k] = []
+        for number, (kind, (pattern, valid)) in enumerate(plain.items()):
+            spans = [(number, *m.span()) for m in re.finditer(pattern, text or "") if valid(m[0])]
+            count[kind] += len(spans)
+            expected[k] += spans
+    assert min(count.values()) > 20
+    found = by_id(privacy.find_personal_data(documents(spark, texts)))
+    assert {k: [tuple(s) for s in r["spans"] if s["kind"] < len(plain)] for k, r in found.items()} == expected
+
+
+def test_filter_of_terms_misses_none(spark, monkeypatch):
+    words = spark.createDataFrame([(k, f"Word{k}") for k in range(3000)] + [(-1, None)], "key int, word string")
+    terms = words.where("key % 10 = 0").select(F.lower("word").alias("term"))
+    # A table of one row is full, and lets everything pass.
+    for rows, most in ((1 << 18, 310), (1, 3001)):
+        monkeypatch.setattr(privacy, "FILTER_ROWS", rows)
+        passed = {r["key"] for r in privacy.perhaps_among(words, terms).collect()}
+        assert passed >= set(range(0, 3000, 10)) and len(passed) <= most
+    assert privacy.perhaps_among(words, terms.limit(0)).count() == 0
+
+
 def test_running_sums_over_long_arrays(spark):
     sizes = [0, 1, 255, 256, 257, 1000]
     rows = spark.createDataFrame([([k % 7 for k in range(n)],) for n in sizes], "a array<int>")
