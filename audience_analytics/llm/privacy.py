@@ -9,6 +9,8 @@ Terms above a threshold are marked wherever they occur, and ``redacted`` replace
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +38,14 @@ DISCLOSURE = 0.8
 FILTER_ROWS = 1 << 18
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """What ``use`` makes of a value that is worked out once, however often it is used.
+
+    Spark repeats an expression at each of its uses within functions on arrays.
+    """
+    return F.transform(F.array(value), use)[0]
+
+
 def prefix_sums(values: Column) -> Column:
     """For each element the sum of those before it, in blocks so that long arrays stay cheap."""
 
@@ -44,28 +54,34 @@ def prefix_sums(values: Column) -> Column:
             block, F.array(F.lit(0)), lambda done, value: F.concat(done, F.array(F.element_at(done, -1) + value))
         )
 
+    def joined(blocks: Column) -> Column:
+        offsets = sums(F.transform(blocks, lambda block: F.element_at(block, -1)))
+        before = F.zip_with(
+            blocks,
+            F.slice(offsets, F.lit(1), F.size(blocks)),
+            lambda block, offset: F.transform(F.slice(block, F.lit(1), F.size(block) - 1), lambda value: value + offset),
+        )
+        return F.flatten(before)
+
     starts = F.sequence(F.lit(0), F.size(values) - 1, F.lit(256))
     blocks = F.transform(starts, lambda start: sums(F.slice(values, start + 1, F.lit(256))))
-    offsets = sums(F.transform(blocks, lambda block: F.element_at(block, -1)))
-    before = F.zip_with(
-        blocks,
-        F.slice(offsets, F.lit(1), F.size(blocks)),
-        lambda block, offset: F.transform(F.slice(block, F.lit(1), F.size(block) - 1), lambda value: value + offset),
-    )
-    return F.when(F.size(values) > 0, F.flatten(before)).otherwise(F.array().cast("array<int>"))
+    return F.when(F.size(values) > 0, bound(blocks, joined)).otherwise(F.array().cast("array<int>"))
 
 
 def located(text: Column, pattern: Column) -> Column:
     """All matches of a pattern as (start, end, value), in code points, end exclusive."""
-    values = F.regexp_extract_all(text, pattern, F.lit(0))
-    gaps = F.transform(F.split(text, pattern, -1), F.char_length)
-    steps = F.zip_with(F.slice(gaps, F.lit(1), F.size(values)), values, lambda gap, value: gap + F.char_length(value))
-    ends = F.zip_with(prefix_sums(steps), steps, lambda before, step: before + step)
-    return F.zip_with(
-        ends,
-        values,
-        lambda end, value: F.struct((end - F.char_length(value)).alias("start"), end.alias("end"), value.alias("value")),
-    )
+
+    def placed(values: Column) -> Column:
+        gaps = F.transform(F.split(text, pattern, -1), F.char_length)
+        steps = F.zip_with(F.slice(gaps, F.lit(1), F.size(values)), values, lambda gap, value: gap + F.char_length(value))
+        ends = bound(steps, lambda steps: F.zip_with(prefix_sums(steps), steps, lambda before, step: before + step))
+        return F.zip_with(
+            ends,
+            values,
+            lambda end, value: F.struct((end - F.char_length(value)).alias("start"), end.alias("end"), value.alias("value")),
+        )
+
+    return bound(F.regexp_extract_all(text, pattern, F.lit(0)), placed)
 
 
 def passes_luhn(digits: Column) -> Column:
