@@ -197,7 +197,7 @@ def _compared(group: pa.Table, words: int, similarity: Similarity) -> tuple[np.n
     return keys, joined
 
 
-def _family_links(members: DataFrame, similarity: Similarity, words: int) -> DataFrame:
+def _family_links(texts: DataFrame, members: DataFrame, similarity: Similarity, words: int) -> DataFrame:
     """Links that join the sets of each family as far as they are similar, about one for each set.
 
     A family is dealt into parts of ``BLOCK_SETS``, and its first set joins every part. Sets
@@ -205,10 +205,12 @@ def _family_links(members: DataFrame, similarity: Similarity, words: int) -> Dat
     the family, so near copies of one text cost no more than their number.
     """
     sizes = members.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("parts"))
+    # Texts come last: rows that were gathered by family would keep all its parts in one task.
+    members = stored(texts.join(members.join(sizes, "family"), "id").drop("id"), "family-texts")
     own = F.pmod(F.xxhash64("set_key"), F.col("parts")).cast("int")
     first = F.col("set_key") == F.col("family")
     parts = F.when(first, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(own))
-    dealt = members.join(sizes, "family").select(
+    dealt = members.select(
         "family", "parts", "set_key", F.explode(parts).alias("part"), "text", F.lit(True).alias("asked"), F.col("set_key").alias("known")
     )
 
@@ -272,15 +274,14 @@ def link_near_copies(
     large_enough = F.lit(share.least.denominator) * (F.col("larger") - 1) >= F.lit(share.least.numerator) * F.col("larger")
     small_links = subsets.where(large_enough).join(sets.select(F.col("set_key").alias("a")), "a", "left_semi").select("a", "b")
 
-    lists = rows.select("set_key", F.explode("blocks").alias("block"))
-    # Few blocks repeat, so merging them before the shuffle would cost more than it saves.
-    shared = lists.repartition("block").groupBy("block").agg(F.min("set_key").alias("a"), F.max("set_key").alias("last")).where("a < last")
-    # Most blocks belong to one set. Where the others are few, the lists are not shuffled again.
-    shared = stored(shared.select("block", "a"), "shared-blocks")
-    meetings = lists.join(shared, "block").where("set_key > a").select("a", F.col("set_key").alias("b"))
+    # Few blocks repeat, so merging them before the shuffle would cost more than it saves. Both
+    # uses of the lists read the same shuffled rows, for which they need the same filters.
+    lists = rows.where("set_key IS NOT NULL").select("set_key", F.explode("blocks").alias("block")).repartition("block")
+    shared = lists.groupBy("block").agg(F.min("set_key").alias("a"), F.max("set_key").alias("last")).where("a < last")
+    meetings = lists.join(shared.hint("shuffle_hash"), "block").where("set_key > a").select("a", F.col("set_key").alias("b"))
     families = connected_components(meetings.distinct())
     members = families.join(sets, F.col("node") == F.col("set_key")).select("set_key", F.col("component").alias("family"), F.col("first_id").alias("id"))
-    large_links = _family_links(texts.join(members, "id"), share, words)
+    large_links = _family_links(texts, members, share, words)
 
     joined = connected_components(small_links.unionByName(large_links))
     labelled = sets.join(joined, F.col("set_key") == F.col("node"), "left").select(

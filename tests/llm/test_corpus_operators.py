@@ -126,6 +126,21 @@ def linked_by_brute_force(texts, percent, words):
     return {k: (len(s), component[k]) for k, s in enumerate(sets)}
 
 
+def test_block_lists_are_shuffled_once(spark, monkeypatch):
+    plans = []
+
+    def recorded(edges):
+        edges.collect()
+        plans.append(edges._jdf.queryExecution().executedPlan().toString())
+        return connected_components(edges)
+
+    monkeypatch.setattr(ngram_join, "connected_components", recorded)
+    texts = [" ".join(f"w{k}" for k in range(60)) + end for end in ("", " x", " y")]
+    assert {row.component_id for row in ngram_join.link_near_copies(documents(spark, texts)).collect()} == {0}
+    assert "ReusedExchange [set_key" in plans[0].split("== Initial Plan ==")[0]
+
+
+
 @pytest.mark.parametrize(("similarity", "percent", "words", "block"), [("0.9", 90, 3, 1000), ("0.8", 80, 5, 2)])
 def test_near_copies_equal_brute_force(spark, monkeypatch, similarity, percent, words, block):
     monkeypatch.setattr(ngram_join, "BLOCK_SETS", block)
