@@ -301,15 +301,15 @@ def align_tokens(
     encoded = stored(rows.mapInArrow(encode, schema), "token-pairs")
     tallies = encoded.where("pairs IS NOT NULL")
 
-    weighed = encoded.where("left IS NOT NULL").select("id", "left", "right", F.lit(0).cast("long").alias("best"), F.lit(0).cast("long").alias("weight"))
+    counted = []
     for function in _hash_functions(tallies.select(F.explode("pairs").alias("pair")).distinct()):
-        shared = context.broadcast(function)
-        counts = _count_vector(tallies, shared)
+        counts = _count_vector(tallies, context.broadcast(function))
         right = function.keys & 0xFFFFFFFF
         most = np.zeros(right.max() + 1, np.int64)
         np.maximum.at(most, right, counts)
-        weighed = _weigh(weighed, files, context.broadcast((function, counts, counts == most[right])))
+        counted.append(context.broadcast((function, counts, counts == most[right])))
 
+    # One pass for everything: each further one would hold its own vocabularies in memory.
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = token_pair(*files.value)
         for batch in batches:
@@ -317,29 +317,23 @@ def align_tokens(
                 left, right = (_unpacked(part.column(k), tokens.kind) for k in (1, 2))
                 links = tokens.align(left, right)
                 numbers = [np.diff(np.asarray(left.offsets)), np.diff(np.asarray(right.offsets)), links.per_document(links.closes), np.diff(links.offsets)]
-                measures = [pa.array(values, pa.int64()) for values in numbers]
+                measures = [pa.array(values, pa.int64()) for values in [*numbers, *_weigh(links, counted)]]
                 yield pa.record_batch(
-                    [part.column(0), *measures, part.column(3), part.column(4), tokens.group_texts(left, right, links)],
+                    [part.column(0), *measures, tokens.group_texts(left, right, links)],
                     ["id", "left_tokens", "right_tokens", "token_groups", "links", "best_links", "link_weight", "groups"],
                 )
 
     result = f"id {kind}, left_tokens long, right_tokens long, token_groups long, links long, best_links long, link_weight long, groups string"
-    return weighed.mapInArrow(describe, result).withColumnRenamed("id", id_col)
-
-
-def _weigh(weighed: DataFrame, files: Broadcast, counted: Broadcast) -> DataFrame:
-    """Align the stored tokens again and add up what one hash function knows of their links."""
-
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = token_pair(*files.value)
-        function, counts, is_best = counted.value
-        for batch in batches:
-            for part in slices(batch, SLICE_BYTES):
-                links = tokens.align(*(_unpacked(part.column(k), tokens.kind) for k in (1, 2)))
-                numbers = function.numbers(links.pairs)
-                known = numbers >= 0
-                best = links.per_document(is_best[numbers] & known) + part.column(3).to_numpy()
-                weight = links.per_document(np.where(known, counts[numbers], 0)) + part.column(4).to_numpy()
-                yield pa.record_batch([*part.columns[:3], pa.array(best), pa.array(weight)], part.schema.names)
-
-    return weighed.mapInArrow(weigh, weighed.schema)
+    return encoded.where("left IS NOT NULL").select("id", "left", "right").mapInArrow(describe, result).withColumnRenamed("id", id_col)
+
+
+def _weigh(links: Links, counted: list[Broadcast]) -> tuple[np.ndarray, np.ndarray]:
+    """By document, the number of best links and the corpus counts of all links."""
+    best = weight = np.zeros(len(links.offsets) - 1, np.int64)
+    for shared in counted:
+        function, counts, is_best = shared.value
+        numbers = function.numbers(links.pairs)
+        known = numbers >= 0
+        best = best + links.per_document(is_best[numbers] & known)
+        weight = weight + links.per_document(np.where(known, counts[numbers], 0))
+    return best, weight

@@ -115,6 +115,12 @@ def test_alignment_without_tokens(spark):
     assert tuple(row) == (0, 0, 0, 0, 0, 0, 0, "")
 
 
+def test_stored_tokens_are_aligned_in_one_pass(spark):
+    paths = tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model")
+    plan = alignment.align_tokens(documents(spark, ["a b"]), *paths)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+
+
 def test_very_long_blanks_are_aligned():
     vocabularies = alignment.TokenPair(Path(tokenizer("byte_bpe_50k.json")).read_bytes(), Path(tokenizer("piece_bpe_32k.model")).read_bytes())
     left, right = vocabularies.encode(["\n" * 1_000_000, "a"])
