@@ -203,15 +203,18 @@ class ContinuousCleansing:
         source_dir: str,
         checkpoint_dir: str,
         *,
-        max_files_per_trigger: int = 1,
+        max_files_per_trigger: int | None = None,
         available_now: bool = True,
     ) -> StreamingQuery:
-        """Start the stream over Parquet files arriving in ``source_dir``."""
-        stream = (
-            self.spark.readStream.schema(self.setup["schema"])
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(source_dir)
-        )
+        """Start the stream over Parquet files arriving in ``source_dir``.
+
+        A micro-batch takes all files that have arrived. Each one refreshes the mart of every day
+        it touches, so a limit on its files multiplies that work.
+        """
+        reader = self.spark.readStream.schema(self.setup["schema"])
+        if max_files_per_trigger is not None:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        stream = reader.parquet(source_dir)
         writer = stream.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", checkpoint_dir)
         if available_now:
             writer = writer.trigger(availableNow=True)
