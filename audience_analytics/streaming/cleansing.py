@@ -182,8 +182,10 @@ class ContinuousCleansing:
             return
         versions = self.setup["dedup"](batch.select(*self.setup["raw"]))
         classified = self.setup["classify"](versions, self.masters).withColumn(BATCH, F.lit(batch_id).cast("long"))
+        # Gathered by day first, or every task would add a file to every day.
         (
-            classified.write.partitionBy("event_date", BATCH)
+            classified.hint("rebalance", F.col("event_date"))
+            .write.partitionBy("event_date", BATCH)
             .mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .parquet(self.changes_path)

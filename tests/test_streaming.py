@@ -107,3 +107,13 @@ def test_a_refresh_reads_only_the_touched_days(spark, tmp_path):
     plan = stream.classified([D1])._jdf.queryExecution().executedPlan().toString()
     filters = [line for line in plan.splitlines() if "PartitionFilters" in line]
     assert filters and all("event_date" in line.split("PartitionFilters")[1].split("]")[0] for line in filters)
+
+
+def test_files_that_arrived_together_are_one_batch(spark, tmp_path):
+    rows = [row for batch in BATCHES for row in batch]
+    watch_log(spark, rows).repartition(5).write.parquet(str(tmp_path / "arrivals"))
+    stream = ContinuousCleansing(spark, "watch", masters(spark), str(tmp_path / "out"))
+    stream.start(str(tmp_path / "arrivals"), str(tmp_path / "checkpoint")).awaitTermination()
+    assert {row.batch_id for row in stream.changes().collect()} == {0}
+    assert len(list((tmp_path / "out" / "changes" / "watch" / f"event_date={D1}").rglob("*.parquet"))) == 1
+    assert sorted(map(repr, stream.classified().collect())) == sorted(map(repr, expected(spark, masters(spark)).collect()))
