@@ -97,6 +97,8 @@ class ContinuousCleansing:
 
     def compactions(self) -> dict:
         """Per compacted day, its latest compaction and the last batch folded into it."""
+        if not self.lake.exists(self.lake.path("compactions", self.log)):
+            return {}
         stamps = self.lake.read_partitioned(self.lake.path("compactions", self.log), COMPACTIONS_SCHEMA)
         latest = stamps.groupBy("event_date").agg(F.max(F.struct("compaction", "through")).alias("latest"))
         return {r["event_date"]: r["latest"] for r in latest.collect()}
