@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
+from itertools import combinations
+
+import numpy as np
 
 from audience_analytics.operators import affinity, cleanse, journeys
 from builders import catalogue, masters, search_log, search_row, watch_log, watch_row
@@ -86,3 +90,22 @@ def test_session_medians_are_exact(spark):
     sessions = spark.createDataFrame(rows, "customer_id string, session_id string, device string, titles long, watch_minutes double")
     found = {r.device: (r.median_watch_minutes, r.median_titles) for r in journeys.session_medians(sessions).collect()}
     assert found == {"TV": (1.5, 0.5), None: (5.0, 1.0)}
+
+
+def test_listed_pairs_equal_those_of_matrix_products(monkeypatch):
+    monkeypatch.setattr(affinity, "BLOCK_TITLES", 7)
+    monkeypatch.setattr(affinity, "LISTED_PAIRS", 50)
+    customer, title = np.divmod(np.random.default_rng(1).permutation(40 * 30)[:300], 30)
+
+    def summed(found):
+        total = Counter()
+        for rows, columns, common in found:
+            for a, b, n in zip(rows.tolist(), columns.tolist(), common.tolist()):
+                total[a, b] += n
+        return total
+
+    watched = {c: title[customer == c].tolist() for c in customer.tolist()}
+    pairs = Counter(pair for titles in watched.values() for pair in combinations(sorted(titles), 2))
+    assert summed(affinity._from_lists(customer, title)) == summed(affinity._from_product(customer, title)) == pairs
+    nothing = np.empty(0, np.int64)
+    assert not summed(affinity._from_lists(nothing, nothing)) and not summed(affinity._from_product(nothing, nothing))
