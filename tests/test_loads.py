@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import os
+import time
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from audience_analytics.errors import LoadInterrupted, MasterDataError, MissingD
 from audience_analytics.operators import quality
 from audience_analytics.operators.quality import STAGE_COLUMNS
 from audience_analytics.plans.jobs import gated_report
-from audience_analytics.plans.lakehouse import MARTS, Lakehouse
+from audience_analytics.plans.lakehouse import MARTS, Lakehouse, together
 from audience_analytics.plans.loads import load_days
 from audience_analytics.sources.tables import EventLogs
 from builders import catalogue, search_log, search_row, subscribers, watch_log, watch_row
@@ -259,3 +261,20 @@ def test_a_failing_report_is_written_before_the_job_fails(spark, workdir):
         gated_report(lake, report)
     assert [(r["event_date"], r["status"]) for r in lake.read_reports().collect()] == [(D1, "FAIL")]
     assert spark.read.json(lake.path("reports", "quality-json")).first()["status"] == "FAIL"
+
+
+def test_steps_of_a_load_run_at_the_same_time_and_all_end(spark):
+    meeting, ended = Barrier(2, timeout=20), []
+
+    def fail():
+        meeting.wait()
+        raise LoadInterrupted("stopped")
+
+    def finish():
+        meeting.wait()
+        time.sleep(0.2)
+        ended.append(True)
+
+    with pytest.raises(LoadInterrupted):
+        together(spark, fail, finish)
+    assert ended
