@@ -9,8 +9,9 @@ size, more than comparing the sets costs; that sets the boundary.
 
 *Large sets* are dealt into blocks of shingles, more blocks than two similar sets can differ
 in, so two of them agree and each similar pair meets in the inverted list of a block. Should
-those blocks be empty, the sets are dealt anew. Sets that meet, directly or through others,
-form a family. Within a family, inverted lists of single shingles are scanned to count the
+those blocks be empty, the sets are dealt anew. Texts that merely quote the same passage meet
+too, but in fewer blocks than similar sets must share, so they are dropped. Sets that
+still meet, directly or through others, form a family. Within a family, inverted lists of single shingles are scanned to count the
 overlap of each set with all others.
 """
 
@@ -24,7 +25,8 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from audience_analytics.llm.components import connected_components
@@ -34,6 +36,9 @@ from audience_analytics.llm.text import filled, slices
 # Sets of a family that one task compares with each other, or with as many more.
 BLOCK_SETS = 1000
 
+# Blocks of more sets than this are common. In the lists of all others, every pair is counted.
+COUNTED_SETS = 32
+
 # Sets of up to so many shingles are dealt into blocks again, up to so many times, while blocks
 # stay empty. For larger sets the shared shingles practically always fill a block that agrees.
 REDEALT_SIZE = 64
@@ -115,9 +120,13 @@ class Similarity:
         """A key for the content of each non-empty block of a large set, at both levels.
 
         At least two blocks agree in similar sets. If sets agree in empty blocks only, both
-        have two of those, and both are dealt again.
+        have two of those, and both are dealt again. Keys are odd at odd levels.
         """
-        keys = []
+        return self.dealt(hashes)[0]
+
+    def dealt(self, hashes: np.ndarray) -> tuple[np.ndarray, list[int]]:
+        """The block keys, the set's own level, and how many blocks the first deal fills at the even and the odd level."""
+        keys, counts = [], [self.levels(len(hashes))[0][0], 0, 0]
         for level, blocks in self.levels(len(hashes)):
             for deal in range(DEALS if len(hashes) <= REDEALT_SIZE else 1):
                 block = (_mixed(hashes + np.uint64(deal)) % np.uint64(blocks)).astype(np.int64)
@@ -125,10 +134,36 @@ class Similarity:
                 starts = np.flatnonzero(np.diff(block[order], prepend=-1))
                 content = np.add.reduceat(hashes[order], starts)
                 place = block[order][starts] + level * 1_000_003 + deal * 1_000_000_007 + 1
-                keys.append(_mixed(content + _mixed(place.astype(np.uint64))))
+                key = _mixed(content + _mixed(place.astype(np.uint64)))
+                keys.append(key >> np.uint64(1) << np.uint64(1) | np.uint64(level % 2))
+                if deal == 0:
+                    counts[1 + level % 2] = len(starts)
                 if blocks - len(starts) < 2:
                     break
-        return np.concatenate(keys)
+        return np.concatenate(keys), counts
+
+    def needs_common(self, odd: Column) -> Column:
+        """Whether a set has so many common blocks at a level that all it shares with a similar set may be common.
+
+        Each shingle that only one of two sets has changes one block, so all other filled blocks
+        agree. At its own level a set meets smaller ones, above it also larger ones.
+        """
+        more = self.least.denominator - self.least.numerator
+        smaller = F.floor(2 * F.col("size") * more / (self.least.denominator + self.least.numerator))
+        differing = F.when(odd == F.col("level") % 2, smaller).otherwise(F.floor(F.col("size") * more / self.least.numerator))
+        return F.col("common")[odd] >= F.col("filled")[odd] - differing
+
+    def may_link(self, shared: Column, odd: Column, one: str, other: str) -> Column:
+        """Whether two large sets that share so many blocks, common ones aside, can be similar.
+
+        They are judged at the level above the lower of theirs, where both have blocks.
+        """
+        sizes = [F.col(f"{name}.size") for name in (one, other)]
+        near = F.least(*sizes) * self.least.denominator >= F.greatest(*sizes) * self.least.numerator
+        level = F.least(f"{one}.level", f"{other}.level") + 1
+        differing = F.floor((sizes[0] + sizes[1]) * (self.least.denominator - self.least.numerator) / (self.least.denominator + self.least.numerator))
+        filled, common = ([F.col(f"{name}.{trait}")[odd] for name in (one, other)] for trait in ("filled", "common"))
+        return near & (odd == level % 2) & (shared + F.least(*common) >= F.greatest(*filled) - differing)
 
 
 def _signed(values: np.ndarray) -> np.ndarray:
@@ -141,26 +176,68 @@ def set_key(hashes: np.ndarray) -> int:
 
 
 def _describe(docs: DataFrame, similarity: Similarity, words: int) -> DataFrame:
-    """Size, key, subset keys and block keys of each document's shingle set."""
-    names = ["id", "n_shingles", "set_key", "subsets", "blocks"]
+    """Size, key, subset keys and block keys of each document's shingle set.
+
+    Of large sets also the level, and the numbers of blocks filled at the even and the odd level.
+    """
+    names = ["id", "n_shingles", "set_key", "subsets", "blocks", "level", "even_blocks", "odd_blocks"]
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch, 8 << 20):
-                sizes, keys, subsets, blocks = [], [], [], []
+                sizes, keys, subsets, blocks, filled = [], [], [], [], []
                 for text in rows.column(1).to_pylist():
                     hashes = shingles(text, words)
                     sizes.append(len(hashes))
                     keys.append(set_key(hashes) if len(hashes) else None)
                     small = 1 < len(hashes) <= similarity.small + 1
                     subsets.append(_signed(np.add.reduce(hashes) - hashes) if small else None)
-                    blocks.append(_signed(similarity.block_keys(hashes)) if len(hashes) > similarity.small else None)
+                    found, counts = similarity.dealt(hashes) if len(hashes) > similarity.small else (None, [None] * 3)
+                    blocks.append(None if found is None else _signed(found))
+                    filled.append(counts)
                 longs = pa.list_(pa.int64())
                 columns = [pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(subsets, longs), pa.array(blocks, longs)]
+                columns += [pa.array([counts[k] for counts in filled], pa.int64()) for k in range(3)]
                 yield pa.record_batch([rows.column(0), *columns], names)
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(describe, f"id {kind}, n_shingles long, set_key long, subsets array<long>, blocks array<long>")
+    schema = f"id {kind}, n_shingles long, set_key long, subsets array<long>, blocks array<long>, level long, even_blocks long, odd_blocks long"
+    return docs.mapInArrow(describe, schema)
+
+
+def _repeated(lists: DataFrame) -> DataFrame:
+    """The (set_key, block) rows of blocks that several sets have, with the number of these sets."""
+    # Few blocks repeat, so merging them before the shuffle would cost more than it saves. Both
+    # uses of the lists read the same shuffled rows, for which they need the same columns and filters.
+    lists = lists.repartition("block")
+    members = F.count(F.lit(1)).alias("members")
+    shared = lists.groupBy("block").agg(F.min("set_key").alias("first"), F.max("set_key").alias("last"), members).where("first < last")
+    return lists.join(shared.hint("shuffle_hash"), "block").select("block", "set_key", "members")
+
+
+def _meetings(met: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pairs (a, b) of large sets that connect all similar ones, from the rows of repeated blocks.
+
+    Pairs are counted in the lists of all blocks but the common ones, and dropped if similar sets
+    would share more. Sets that may share nothing but common blocks meet the first such set of each.
+    """
+    odd = F.pmod("block", F.lit(2)).cast("int")
+    common = met.where(F.col("members") > COUNTED_SETS).select("set_key", "block", odd.alias("odd"))
+    times = common.groupBy("set_key").agg(F.array(F.count_if(F.col("odd") == 0), F.count_if(F.col("odd") == 1)).alias("common"))
+    traits = sets.where("level IS NOT NULL").join(times, "set_key", "left").select(
+        "set_key", "size", "level", F.array("even_blocks", "odd_blocks").alias("filled"), F.coalesce("common", F.array(F.lit(0), F.lit(0)).cast("array<long>")).alias("common")
+    )
+    traits = stored(traits, "set-traits")
+
+    short = met.where(F.col("members") <= COUNTED_SETS).groupBy("block").agg(F.collect_list("set_key").alias("keys"))
+    pairs = short.select("block", "keys", F.explode("keys").alias("a")).select("block", "a", F.explode("keys").alias("b")).where("a < b")
+    counted = pairs.groupBy("a", "b", odd.alias("odd")).agg(F.count(F.lit(1)).alias("shared"))
+    both = counted.join(traits.alias("one"), F.col("a") == F.col("one.set_key")).join(traits.alias("other"), F.col("b") == F.col("other.set_key"))
+    likely = both.where(similarity.may_link(F.col("shared"), F.col("odd"), "one", "other")).select("a", "b")
+
+    left = common.join(traits, "set_key").where(similarity.needs_common(F.col("odd"))).select("block", "set_key")
+    firsts = left.groupBy("block").agg(F.min("set_key").alias("a"))
+    return likely.unionByName(left.join(firsts, "block").where("set_key > a").select("a", F.col("set_key").alias("b"))).distinct()
 
 
 def overlapping(left: list[np.ndarray], right: list[np.ndarray], similarity: Similarity) -> Iterator[tuple[int, np.ndarray]]:
@@ -266,7 +343,10 @@ def link_near_copies(
     texts = docs.select(F.col(id_col).alias("id"), filled(F.col(text_col)).alias("text"))
     described = stored(_describe(texts, share, words), "shingle-sets")
     # Copies merge within each task before the shuffle.
-    sets = described.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("id").alias("first_id"), F.max("n_shingles").alias("size"))
+    traits = [F.max(name).alias(name) for name in ("level", "even_blocks", "odd_blocks")]
+    sets = described.where("set_key IS NOT NULL").groupBy("set_key").agg(
+        F.min("id").alias("first_id"), F.max("n_shingles").alias("size"), *traits
+    )
     sets = stored(sets, "distinct-sets")
 
     rows = described.join(sets.select(F.col("first_id").alias("id")), "id", "left_semi")
@@ -274,12 +354,10 @@ def link_near_copies(
     large_enough = F.lit(share.least.denominator) * (F.col("larger") - 1) >= F.lit(share.least.numerator) * F.col("larger")
     small_links = subsets.where(large_enough).join(sets.select(F.col("set_key").alias("a")), "a", "left_semi").select("a", "b")
 
-    # Few blocks repeat, so merging them before the shuffle would cost more than it saves. Both
-    # uses of the lists read the same shuffled rows, for which they need the same filters.
-    lists = rows.where("set_key IS NOT NULL").select("set_key", F.explode("blocks").alias("block")).repartition("block")
-    shared = lists.groupBy("block").agg(F.min("set_key").alias("a"), F.max("set_key").alias("last")).where("a < last")
-    meetings = lists.join(shared.hint("shuffle_hash"), "block").where("set_key > a").select("a", F.col("set_key").alias("b"))
-    families = connected_components(meetings.distinct())
+    lists = rows.where("set_key IS NOT NULL").select("set_key", F.explode("blocks").alias("block"))
+    met = _repeated(lists).persist(StorageLevel.DISK_ONLY)
+    families = connected_components(_meetings(met, sets, share))
+    met.unpersist()
     members = families.join(sets, F.col("node") == F.col("set_key")).select("set_key", F.col("component").alias("family"), F.col("first_id").alias("id"))
     large_links = _family_links(texts, members, share, words)
 

@@ -141,6 +141,33 @@ def test_block_lists_are_shuffled_once(spark, monkeypatch):
 
 
 
+@pytest.mark.parametrize("counted", [1, 2, 32])
+def test_texts_that_quote_the_same_passages_are_not_compared(spark, monkeypatch, counted):
+    families = []
+    family_links = ngram_join._family_links
+
+    def recorded(texts, members, *options):
+        families.append(members.groupBy("family").count().collect())
+        return family_links(texts, members, *options)
+
+    monkeypatch.setattr(ngram_join, "_family_links", recorded)
+    monkeypatch.setattr(ngram_join, "COUNTED_SETS", counted, raising=False)
+    # Each text shares a passage with the next one. The last has near copies.
+    passages = [" ".join(f"quoted{k}x{w}" for w in range(100)) for k in range(41)]
+    texts = [f"{passages[k]} {' '.join(f'own{k}x{w}' for w in range(20))} {passages[k + 1]}" for k in range(40)]
+    texts += [f"{texts[-1]} more{k}" for k in range(4)]
+    found = by_id(ngram_join.link_near_copies(documents(spark, texts), "0.8", 5))
+    assert {k: (r["n_shingles"], r["component_id"]) for k, r in found.items()} == linked_by_brute_force(texts, 80, 5)
+    assert [row["count"] for row in families[0]] == [5]
+
+
+@pytest.mark.parametrize("counted", [1, 3])
+def test_near_copies_that_share_common_blocks(spark, monkeypatch, counted):
+    monkeypatch.setattr(ngram_join, "COUNTED_SETS", counted)
+    test_near_copies_equal_brute_force(spark, monkeypatch, "0.8", 80, 5, 1000)
+    test_near_copies_equal_brute_force(spark, monkeypatch, "0.9", 90, 3, 1000)
+
+
 @pytest.mark.parametrize(("similarity", "percent", "words", "block"), [("0.9", 90, 3, 1000), ("0.8", 80, 5, 2)])
 def test_near_copies_equal_brute_force(spark, monkeypatch, similarity, percent, words, block):
     monkeypatch.setattr(ngram_join, "BLOCK_SETS", block)
